@@ -1,0 +1,34 @@
+"""Every job with a SQL statement of its result matches DuckDB on the same Parquet files."""
+
+from __future__ import annotations
+
+import importlib
+
+import pytest
+
+from conftest import compare_with_sql
+from stowage.plans import reference_sql, reference_sql_names
+
+MODULES = [
+    "stowage.plans.groups",
+]
+
+
+def _job(name):
+    for m in MODULES:
+        mod = importlib.import_module(m)
+        if hasattr(mod, name):
+            return getattr(mod, name)
+    raise LookupError(name)
+
+
+@pytest.mark.parametrize("name", reference_sql_names())
+def test_job_matches_sql(spark, sf001, name):
+    df = _job(name)(spark, sf001)
+    compare_with_sql(df, reference_sql(name), sf001)
+
+
+@pytest.mark.parametrize("name", reference_sql_names())
+def test_job_matches_sql_on_odd_rows(spark, odd_dir, name):
+    df = _job(name)(spark, odd_dir)
+    compare_with_sql(df, reference_sql(name), odd_dir)
