@@ -2,33 +2,27 @@
 
 from __future__ import annotations
 
-import importlib
+import os
 
 import pytest
 
 from conftest import compare_with_sql
 from stowage.plans import reference_sql, reference_sql_names
+from stowage.plans.catalog import JOBS
 
-MODULES = [
-    "stowage.plans.groups",
-]
+ONLY = os.environ.get("STOWAGE_TEST_ONLY")
+NAMES = [n for n in reference_sql_names() if not ONLY or n in ONLY.split(",")]
 
 
-def _job(name):
-    for m in MODULES:
-        mod = importlib.import_module(m)
-        if hasattr(mod, name):
-            return getattr(mod, name)
-    raise LookupError(name)
+def test_every_statement_has_a_job():
+    assert set(reference_sql_names()) <= set(JOBS)
 
 
-@pytest.mark.parametrize("name", reference_sql_names())
+@pytest.mark.parametrize("name", NAMES)
 def test_job_matches_sql(spark, sf001, name):
-    df = _job(name)(spark, sf001)
-    compare_with_sql(df, reference_sql(name), sf001)
+    compare_with_sql(JOBS[name](spark, sf001), reference_sql(name), sf001)
 
 
-@pytest.mark.parametrize("name", reference_sql_names())
+@pytest.mark.parametrize("name", NAMES)
 def test_job_matches_sql_on_odd_rows(spark, odd_dir, name):
-    df = _job(name)(spark, odd_dir)
-    compare_with_sql(df, reference_sql(name), odd_dir)
+    compare_with_sql(JOBS[name](spark, odd_dir), reference_sql(name), odd_dir)
