@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from stowage.plans import features, groups, profile
+from stowage.plans import features, groups, missing, profile
 
 JOBS = {
     # group cohesion
@@ -44,4 +44,11 @@ JOBS = {
     "transported_rate_by_category": profile.transported_rate_by_category,
     "train_test_drift": profile.train_test_drift,
     "awake_nonspender_rates": profile.awake_nonspender_rates,
+    # missing values
+    "null_counts": missing.null_counts,
+    "row_completeness": missing.row_completeness,
+    "nulls_per_row": missing.nulls_per_row,
+    "null_pattern_map": missing.null_pattern_map,
+    "null_correlation": missing.null_correlation,
+    "rule_coverage": missing.rule_coverage,
 }
