@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from stowage.plans import features, groups, missing, profile
+from stowage.plans import features, fills, groups, missing, profile
 
 JOBS = {
     # group cohesion
@@ -51,4 +51,19 @@ JOBS = {
     "null_pattern_map": missing.null_pattern_map,
     "null_correlation": missing.null_correlation,
     "rule_coverage": missing.rule_coverage,
+    # single fill rules
+    "fill_constants": fills.fill_constants_job,
+    "fill_zero_when_asleep": fills.fill_zero_when_asleep,
+    "fill_sleep_from_spend": fills.fill_sleep_from_spend,
+    "fill_child_spend": fills.fill_child_spend,
+    "fill_planet_from_deck": fills.fill_planet_from_deck,
+    "fill_sleep_from_age": fills.fill_sleep_from_age,
+    "fill_group_mode": fills.fill_group_mode,
+    "fill_zero_when_rest_zero": fills.fill_zero_when_rest_zero,
+    "fill_deck_median_spend": fills.fill_deck_median_spend,
+    "fill_deck_mean_spend": fills.fill_deck_mean_spend,
+    "fill_group_mean_spend": fills.fill_group_mean_spend,
+    "fill_group_median_spend": fills.fill_group_median_spend,
+    "fill_mean_age": fills.fill_mean_age,
+    "fill_cohort_mean_age": fills.fill_cohort_mean_age,
 }
