@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from stowage.plans import features, fills, groups, missing, profile
+from stowage.plans import cleaning, features, fills, groups, missing, profile
 
 JOBS = {
     # group cohesion
@@ -66,4 +66,9 @@ JOBS = {
     "fill_group_median_spend": fills.fill_group_median_spend,
     "fill_mean_age": fills.fill_mean_age,
     "fill_cohort_mean_age": fills.fill_cohort_mean_age,
+    # cleaning recipe
+    "prepare_passengers": cleaning.prepare_passengers,
+    "impute_passengers": cleaning.impute_passengers,
+    "finalize_passengers": cleaning.finalize_passengers,
+    "clean_passengers": cleaning.clean_passengers,
 }

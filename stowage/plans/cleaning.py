@@ -226,3 +226,34 @@ def clean(df: DataFrame, options: CleanOptions | None = None, **kwargs) -> DataF
     imputed = impute(prepared, options)
     return finalize(imputed, options.log_transform_exp)
 
+
+
+def prepare_passengers(spark, data_dir: str) -> DataFrame:
+    """The labelled manifest prepared: typed flags, total spend, key and cabin parts (20 columns)."""
+    from stowage.sources.manifest import labelled_manifest
+
+    return prepare(labelled_manifest(spark, data_dir))
+
+
+def impute_passengers(spark, data_dir: str) -> DataFrame:
+    """The labelled manifest prepared and imputed with the default options (20 columns)."""
+    from stowage.sources.manifest import labelled_manifest
+
+    options = CleanOptions()
+    return impute(prepare(labelled_manifest(spark, data_dir), options.log_transform_exp, options.rules), options)
+
+
+def finalize_passengers(spark, data_dir: str) -> DataFrame:
+    """The labelled manifest prepared, imputed and finalized with log-scaled spend (22 columns)."""
+    from stowage.sources.manifest import labelled_manifest
+
+    options = CleanOptions(log_transform_exp=True)
+    imputed = impute(prepare(labelled_manifest(spark, data_dir), True, options.rules), options)
+    return finalize(imputed, was_log_transf=True)
+
+
+def clean_passengers(spark, data_dir: str) -> DataFrame:
+    """The whole cleaning job with default options on the labelled manifest (22 columns)."""
+    from stowage.sources.manifest import labelled_manifest
+
+    return clean(labelled_manifest(spark, data_dir))
