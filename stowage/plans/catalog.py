@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from stowage.plans import cleaning, features, fills, groups, missing, profile
+from stowage.plans import cleaning, distributions, features, fills, groups, missing, profile
 
 JOBS = {
     # group cohesion
@@ -71,4 +71,12 @@ JOBS = {
     "impute_passengers": cleaning.impute_passengers,
     "finalize_passengers": cleaning.finalize_passengers,
     "clean_passengers": cleaning.clean_passengers,
+    # distributions
+    "spend_histogram": distributions.spend_histogram,
+    "age_density_by_class": distributions.age_density_by_class,
+    "box_stats": distributions.box_stats,
+    "violin_profile": distributions.violin_profile,
+    "pair_density": distributions.pair_density,
+    "point_sample": distributions.point_sample,
+    "approx_spend_quantiles": distributions.approx_spend_quantiles,
 }
