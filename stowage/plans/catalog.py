@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from stowage.plans import cleaning, distributions, features, fills, groups, missing, profile
+from stowage.plans import cleaning, distributions, features, fills, groups, ingest, missing, profile
 
 JOBS = {
     # group cohesion
@@ -79,4 +79,7 @@ JOBS = {
     "pair_density": distributions.pair_density,
     "point_sample": distributions.point_sample,
     "approx_spend_quantiles": distributions.approx_spend_quantiles,
+    # raw export ingestion
+    "ingest_passenger_files": ingest.ingest_passenger_files,
+    "quarantine_bad_lines": ingest.quarantine_bad_lines,
 }
