@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from stowage.plans import cleaning, distributions, features, fills, groups, ingest, missing, profile
+from stowage.plans import cleaning, distributions, features, fills, groups, ingest, missing, modelling, profile
 
 JOBS = {
     # group cohesion
@@ -82,4 +82,16 @@ JOBS = {
     # raw export ingestion
     "ingest_passenger_files": ingest.ingest_passenger_files,
     "quarantine_bad_lines": ingest.quarantine_bad_lines,
+    # modelling
+    "build_model_tables": modelling.build_model_tables,
+    "assemble_features": modelling.assemble_features,
+    "label_encode": modelling.label_encode,
+    "stratified_folds": modelling.stratified_folds,
+    "train_forest_predict": modelling.train_forest_predict,
+    "train_boosting_predict": modelling.train_boosting_predict,
+    "boosting_cross_validation": modelling.boosting_cross_validation,
+    "forest_oob_accuracy": modelling.forest_oob_accuracy,
+    "best_age_split": modelling.best_age_split,
+    "planet_rule_tree": modelling.planet_rule_tree,
+    "tree_leaf_profile": modelling.tree_leaf_profile,
 }

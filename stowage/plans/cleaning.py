@@ -19,6 +19,11 @@ historical code, where the flag cast turns a missing flag into true and the
 position loses every zero; ``"as_documented"`` keeps missing flags missing,
 reads positions as plain numbers and applies the child rule.
 
+Lineage: with ``materialize`` (the default) the table is written to the
+session's checkpoint folder once the group fills are done. The later deck and
+table statistics each read that table twice (to aggregate and to join back),
+so without the cut every later step would recompute the whole cascade.
+
 Shuffles: every group statistic (size, modes, spend and age statistics) is
 computed in one keyed aggregation over the table as it stands after the
 row-local rules, and joined back once. The deck statistics and table means are
@@ -67,7 +72,7 @@ class CleanOptions:
     drop_outliers: bool = False
     rules: str = "as_coded"
     outlier_age: float = 12
-    materialize: bool = False
+    materialize: bool = True
 
     def __post_init__(self):
         if self.expense_strat not in EXPENSE_STRATEGIES:
