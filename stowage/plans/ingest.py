@@ -9,10 +9,7 @@ from stowage.sources.manifest import CSV_LINES, read_table
 
 
 def _lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    from pyspark.sql import types as T
-
-    schema = T._parse_datatype_string(LINE_SCHEMA)
-    return read_table(spark, data_dir, CSV_LINES, schema)
+    return read_table(spark, data_dir, CSV_LINES, LINE_SCHEMA)
 
 
 def ingest_passenger_files(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -23,10 +23,16 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from stowage.sources.manifest import COLUMNS, NUMERIC
 
-LINE_SCHEMA = "line_id bigint, source_file string, line_no bigint, line string"
+LINE_SCHEMA = T.StructType([
+    T.StructField("line_id", T.LongType()),
+    T.StructField("source_file", T.StringType()),
+    T.StructField("line_no", T.LongType()),
+    T.StructField("line", T.StringType()),
+])
 FLAG_COLUMNS = ["CryoSleep", "VIP", "Transported"]
 TEXT_SCHEMA = ", ".join(f"`{c}` string" for c in COLUMNS)
 CSV_OPTIONS = {"quote": '"', "escape": '"', "mode": "PERMISSIVE"}
