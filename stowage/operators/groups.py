@@ -38,18 +38,19 @@ def group_modes(
     value_cols: Sequence[str],
     tie_col: str,
 ) -> DataFrame:
-    """Most frequent non-NULL value of each column per group.
+    """Most frequent non-NULL value of each column per group, and the group's row count.
 
-    Returns one row per group that has at least one known value, with a column
-    ``mode_<c>`` per value column. A tie goes to the value held by the tied
-    member with the smallest ``tie_col``, so the result does not depend on
-    partitioning or row order.
+    Returns one row per non-NULL group with ``_rows`` (rows in the group) and a
+    column ``mode_<c>`` per value column (NULL when the group has no known
+    value). A tie goes to the value held by the tied member with the smallest
+    ``tie_col``, so the result does not depend on partitioning or row order.
 
-    All columns share one pass: the cells are unpivoted to (group, column,
-    value), counted with a partial aggregation, reduced to the winner per
-    (group, column), and folded back to one row per group.
+    Everything comes from one pass: the cells are unpivoted to (group, column,
+    value), counted with a partial aggregation (NULL cells included, which
+    gives the row count), reduced to the winner per (group, column), and folded
+    back to one row per group.
     """
-    long = df.select(
+    long = df.where(F.col(group_col).isNotNull()).select(
         F.col(group_col),
         F.col(tie_col).alias("_tie"),
         F.explode(
@@ -61,16 +62,17 @@ def group_modes(
             )
         ).alias("_cell"),
     ).select(group_col, "_tie", "_cell._column", "_cell._value")
-    counts = (
-        long.where(F.col("_value").isNotNull() & F.col(group_col).isNotNull())
-        .groupBy(group_col, "_column", "_value")
-        .agg(F.count(F.lit(1)).alias("_n"), F.min("_tie").alias("_first"))
+    counts = long.groupBy(group_col, "_column", "_value").agg(
+        F.count(F.lit(1)).alias("_n"), F.min("_tie").alias("_first")
     )
+    # Known values first, then the highest count, then the smallest key holding the value.
+    rank = F.struct(F.col("_value").isNull().alias("unknown"), (-F.col("_n")).alias("neg_n"), F.col("_first"))
     winners = counts.groupBy(group_col, "_column").agg(
-        F.min_by("_value", F.struct((-F.col("_n")).alias("neg_n"), F.col("_first"))).alias("_mode")
+        F.min_by("_value", rank).alias("_mode"), F.sum("_n").alias("_rows")
     )
     return winners.groupBy(group_col).agg(
-        *[F.max(F.when(F.col("_column") == c, F.col("_mode"))).alias(f"mode_{c}") for c in value_cols]
+        F.max("_rows").alias("_rows"),
+        *[F.max(F.when(F.col("_column") == c, F.col("_mode"))).alias(f"mode_{c}") for c in value_cols],
     )
 
 
@@ -89,15 +91,9 @@ def fill_from_group_mode(
     """
     cols = list(defaults)
     types = {f.name: f.dataType for f in df.schema.fields}
-    modes = group_modes(df, group_col, cols, tie_col)
-    if size_col is None:
-        sizes = group_stats(df, group_col, {"_size": F.count(F.lit(1))})
-        stats = sizes.join(modes, group_col, "left")
-        size = F.col("_size")
-    else:
-        stats = modes
-        size = F.col(size_col)
+    stats = group_modes(df, group_col, cols, tie_col)
     joined = df.join(stats, group_col, "left")
+    size = F.col("_rows") if size_col is None else F.col(size_col)
     filled = {
         c: F.coalesce(
             F.col(c),
@@ -106,8 +102,7 @@ def fill_from_group_mode(
         )
         for c, default in defaults.items()
     }
-    drop = [f"mode_{c}" for c in cols] + (["_size"] if size_col is None else [])
-    return joined.withColumns(filled).drop(*drop)
+    return joined.withColumns(filled).drop("_rows", *[f"mode_{c}" for c in cols])
 
 
 def members_of_groups(df: DataFrame, group_col: str, qualifying: DataFrame) -> DataFrame:

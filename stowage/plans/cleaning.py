@@ -146,15 +146,18 @@ def _group_fills(df: DataFrame, options: CleanOptions) -> DataFrame:
     key = "GroupID"
     mode_cols = list(MODE_DEFAULTS)
     modes = group_modes(df, key, mode_cols, tie_col="PassengerId")
-    aggs: list[Column] = [F.count(F.lit(1)).alias("_rows")]
+    aggs: list[Column] = []
     spend_group = options.expense_strat in ("group_mean", "group_median")
     if spend_group:
         stat = F.avg if options.expense_strat == "group_mean" else F.median
         aggs += [stat(c).alias(f"_g_{c}") for c in SPEND]
     if options.age_strat == "group_mean":
         aggs.append(F.avg("Age").alias("_g_Age"))
-    numeric = df.where(F.col(key).isNotNull()).groupBy(key).agg(*aggs)
-    stats = numeric.join(modes, key, "left")
+    if aggs:
+        numeric = df.where(F.col(key).isNotNull()).groupBy(key).agg(*aggs)
+        stats = modes.join(numeric, key, "left")
+    else:
+        stats = modes
     joined = df.join(stats, key, "left")
     filled = {
         c: F.coalesce(F.col(c), F.when(F.col("_rows") > 1, F.col(f"mode_{c}")), F.lit(d))

@@ -37,7 +37,7 @@ FLAG_COLUMNS = ["CryoSleep", "VIP", "Transported"]
 TEXT_SCHEMA = ", ".join(f"`{c}` string" for c in COLUMNS)
 CSV_OPTIONS = {"quote": '"', "escape": '"', "mode": "PERMISSIVE"}
 DECIMAL = r"^([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
-BOM = "﻿"
+BOM = "\ufeff"  # byte-order mark that may open a header line
 
 
 def _clean_line() -> Column:

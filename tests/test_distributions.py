@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import collections
+import contextlib
+import io
 import math
 
 import duckdb
@@ -34,8 +36,10 @@ def test_point_sample_is_bounded_repeatable_and_not_key_order(spark, sf001):
 
 
 def test_point_sample_plan_limits_before_the_shuffle(spark, sf001):
-    plan = distributions.point_sample(spark, sf001, m=50)._jdf.queryExecution().executedPlan().toString()
-    assert "WindowGroupLimit" in plan
+    buf = io.StringIO()
+    with contextlib.redirect_stdout(buf):
+        distributions.point_sample(spark, sf001, m=50).explain()
+    assert "WindowGroupLimit" in buf.getvalue()
 
 
 def test_approx_quantiles_are_observed_values_within_rank_error(spark, sf001):
