@@ -94,4 +94,6 @@ JOBS = {
     "best_age_split": modelling.best_age_split,
     "planet_rule_tree": modelling.planet_rule_tree,
     "tree_leaf_profile": modelling.tree_leaf_profile,
+    "forest_holdout_accuracy": modelling.forest_holdout_accuracy,
+    "boosting_holdout_accuracy": modelling.boosting_holdout_accuracy,
 }

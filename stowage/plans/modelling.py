@@ -265,3 +265,13 @@ def holdout_accuracy(spark: SparkSession, data_dir: str, model: str = "forest",
         F.broadcast(held.agg(F.avg("label").alias("_pos"))), how="inner"
     ).select("rows", "accuracy", F.greatest(F.col("_pos"), 1 - F.col("_pos")).alias("majority_share"))
     return result
+
+
+def forest_holdout_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quality report of the forest: accuracy on a seeded tenth of labelled passengers, and the majority share."""
+    return holdout_accuracy(spark, data_dir, "forest")
+
+
+def boosting_holdout_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quality report of the booster: accuracy on a seeded tenth of labelled passengers, and the majority share."""
+    return holdout_accuracy(spark, data_dir, "boosting")
