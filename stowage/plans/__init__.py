@@ -13,12 +13,12 @@ import os
 _HERE = os.path.dirname(__file__)
 
 
-def reference_sql(name: str) -> str:
+def sql_statement(name: str) -> str:
     """The SQL statement that states the result of job ``name`` (tables as views by name)."""
     with open(os.path.join(_HERE, f"{name}.sql"), encoding="utf-8") as fh:
         return fh.read()
 
 
-def reference_sql_names() -> list[str]:
+def sql_statement_names() -> list[str]:
     """Names of all jobs that have a SQL statement of their result."""
     return sorted(f[:-4] for f in os.listdir(_HERE) if f.endswith(".sql"))
