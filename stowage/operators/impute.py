@@ -107,15 +107,18 @@ def fill_from_table_stat(
     *,
     rows: Column | None = None,
     over: Column | None = None,
+    source: DataFrame | None = None,
     rounding: int | None = None,
     approx: bool = False,
 ) -> DataFrame:
     """Fill NULLs of ``cols`` with a whole-table statistic (optionally over the rows in ``over``).
 
-    The statistic is a one-row global aggregate attached to every row by a
-    broadcast, so nothing is collected to the driver program.
+    The statistic is a one-row global aggregate of ``source`` (default: ``df``)
+    attached to every row by a broadcast, so nothing is collected to the driver
+    program.
     """
-    src = df if over is None else df.where(over)
+    base = source if source is not None else df
+    src = base if over is None else base.where(over)
     one = src.agg(*[_stat(c, stat, approx).alias(f"_stat_{c}") for c in cols])
     joined = attach_scalars(df, one)
     out = {}

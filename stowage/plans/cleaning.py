@@ -192,12 +192,15 @@ def impute(prepared: DataFrame, options: CleanOptions | None = None, **kwargs) -
     df = _group_fills(_rest_zero_rule(df), options)
     if options.materialize:
         df = cut_lineage(df)
+    # Every later statistic is taken from this table: deck bills do not depend on
+    # ages and the ages used do not depend on bills, so no step re-reads another.
+    base = df
     if options.expense_strat in ("mean", "median"):
-        df = fill_from_key_stat(df, "Deck", SPEND, options.expense_strat)
+        df = fill_from_key_stat(df, "Deck", SPEND, options.expense_strat, source=base)
     else:
-        df = fill_from_key_stat(df, "Deck", SPEND, "median", rows=F.col("GroupSize") == 1)
+        df = fill_from_key_stat(df, "Deck", SPEND, "median", rows=F.col("GroupSize") == 1, source=base)
     if options.age_strat in ("mean", "median"):
-        df = fill_from_table_stat(df, ["Age"], options.age_strat, rounding=0)
+        df = fill_from_table_stat(df, ["Age"], options.age_strat, rounding=0, source=base)
     else:
         df = df.withColumn(
             "Age",
@@ -205,8 +208,8 @@ def impute(prepared: DataFrame, options: CleanOptions | None = None, **kwargs) -
                 F.col("Age")
             ),
         ).drop("_group_age")
-        df = fill_from_table_stat(df, ["Age"], "mean", rows=F.col("GroupSize") == 1,
-                                  over=F.col("GroupSize") == 1, rounding=0)
+        lone = F.col("GroupSize") == 1
+        df = fill_from_table_stat(df, ["Age"], "mean", rows=lone, over=lone, rounding=0, source=base)
     return fill_constants(df, {"Name": "Missing"}).select(*prepared.columns)
 
 
