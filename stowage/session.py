@@ -34,9 +34,12 @@ def local_session(cores: int = 8, shuffle_partitions: int = 8, app: str = "stowa
 
 
 def ensure_checkpoint_dir(spark: SparkSession) -> str:
-    """Return the session's checkpoint folder, creating a scratch one only if none is set.
+    """Return the session's checkpoint folder.
 
-    On a cluster ``spark.checkpoint.dir`` names a shared folder and is used as is.
+    On a cluster ``spark.checkpoint.dir`` names a shared folder and is used as
+    is; a cluster session without one is an error, because a folder on one
+    machine's disk would not survive the loss of that machine. Only a local
+    session (tests, a laptop) gets a scratch folder when none is set.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
@@ -46,6 +49,8 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     if configured:
         sc.setCheckpointDir(configured)
         return sc.getCheckpointDir()
+    if not sc.master.startswith("local"):
+        raise RuntimeError("set spark.checkpoint.dir to a shared folder: lineage cuts are written there")
     scratch = tempfile.mkdtemp(prefix="stowage-ckpt-", dir=os.environ.get("TMPDIR", "/tmp"))
     sc.setCheckpointDir(scratch)
     return sc.getCheckpointDir()

@@ -3,7 +3,8 @@
 A manifest is read with a declared schema (no inference), so a file with a
 wrong column type fails at the scan instead of deep inside a job. Parquet scans
 keep projection and filter pushdown: callers select what they need afterwards
-and Catalyst prunes the rest.
+and Catalyst prunes the rest. Headed CSV exports are read by ``manifest_csv``
+with the same schema, so every job runs unchanged on either format.
 """
 
 from __future__ import annotations
@@ -107,3 +108,53 @@ def labelled_manifest(spark: SparkSession, data_dir: str, **kwargs) -> DataFrame
 def unlabelled_manifest(spark: SparkSession, data_dir: str, **kwargs) -> DataFrame:
     """The unlabelled manifest, one row per passenger, NaN as NULL."""
     return manifest(spark, data_dir, TEST, labelled=False, **kwargs)
+
+
+def manifest_csv(
+    spark: SparkSession,
+    path: str,
+    *,
+    labelled: bool = True,
+    distinct: bool = True,
+    mode: str = "PERMISSIVE",
+) -> DataFrame:
+    """A manifest from headed CSV files (a file or a folder of them), typed by the declared schema.
+
+    An empty field is missing, ``True``/``False`` read as booleans, and names
+    may be double-quoted. Columns are taken by position, so a header that
+    begins with a byte-order mark still reads. With ``mode="PERMISSIVE"`` a
+    field that does not parse becomes NULL; ``"FAILFAST"`` stops at it
+    instead. Raw exports with broken lines go through
+    ``stowage.sources.csv_lines``, which keeps the rejected lines.
+    """
+    df = (
+        spark.read.schema(LABELLED_SCHEMA if labelled else UNLABELLED_SCHEMA)
+        .option("header", True)
+        .option("enforceSchema", True)
+        .option("mode", mode)
+        .option("quote", '"')
+        .option("escape", '"')
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
+        .csv(path)
+    )
+    df = clean_nan(df, NUMERIC)
+    return distinct_by_key(df) if distinct else df
+
+
+def write_manifest_csv(df: DataFrame, path: str) -> None:
+    """Write a manifest as headed CSV, booleans as ``True``/``False``, missing as an empty field."""
+    out = df.select(*[
+        F.when(F.col(f.name), F.lit("True")).when(~F.col(f.name), F.lit("False")).alias(f.name)
+        if isinstance(f.dataType, T.BooleanType) else F.col(f.name)
+        for f in df.schema.fields
+    ])
+    (
+        out.write.mode("overwrite")
+        .option("header", True)
+        .option("quote", '"')
+        .option("escape", '"')
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
+        .csv(path)
+    )
