@@ -9,7 +9,7 @@ the same on every run and every partitioning and survives task retries.
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.ml.classification import GBTClassifier, RandomForestClassifier
@@ -21,12 +21,43 @@ from pyspark.sql import functions as F
 from stowage.operators.ordering import with_global_position
 
 
-def assemble(df: DataFrame, features: Sequence[str], label: str | None = None, keep: Sequence[str] = ()) -> DataFrame:
-    """One ``features`` vector of doubles (and a double ``label``); every input must be non-NULL."""
+def feature_metadata(features: Sequence[str], categorical: Mapping[str, int]) -> dict:
+    """ML attribute metadata of a feature vector: slots in ``categorical`` are nominal with that many levels.
+
+    MLlib's trees read this metadata and split a nominal slot on sets of
+    levels instead of thresholds; its values must be codes 0 .. levels - 1.
+    """
+    numeric = [{"idx": i, "name": n} for i, n in enumerate(features) if n not in categorical]
+    nominal = [{"idx": i, "name": n, "type": "nominal", "num_vals": int(categorical[n])}
+               for i, n in enumerate(features) if n in categorical]
+    attrs = {}
+    if numeric:
+        attrs["numeric"] = numeric
+    if nominal:
+        attrs["nominal"] = nominal
+    return {"ml_attr": {"attrs": attrs, "num_attrs": len(features)}}
+
+
+def categorical_slots(features_field) -> dict[int, int]:
+    """Slot index to level count for the nominal slots of a feature vector's schema field."""
+    nominal = features_field.metadata.get("ml_attr", {}).get("attrs", {}).get("nominal", [])
+    return {a["idx"]: a["num_vals"] for a in nominal}
+
+
+def assemble(df: DataFrame, features: Sequence[str], label: str | None = None, keep: Sequence[str] = (),
+             categorical: Mapping[str, int] | None = None) -> DataFrame:
+    """One ``features`` vector of doubles (and a double ``label``); every input must be non-NULL.
+
+    ``categorical`` maps coded columns to their level counts; those slots are
+    marked nominal in the vector's metadata (see ``feature_metadata``).
+    """
     cast = df.select(*keep, *[F.col(c).cast("double").alias(c) for c in features],
                      *([F.col(label).cast("double").alias("label")] if label else []))
     vec = VectorAssembler(inputCols=list(features), outputCol="features", handleInvalid="error").transform(cast)
-    return vec.select(*keep, "features", *(["label"] if label else []))
+    features_col = F.col("features")
+    if categorical:
+        features_col = features_col.alias("features", metadata=feature_metadata(features, categorical))
+    return vec.select(*keep, features_col, *(["label"] if label else []))
 
 
 def forest(num_trees: int, seed: int = 123, max_depth: int = 9, impurity: str = "entropy",

@@ -12,7 +12,14 @@ from pyspark.ml.feature import IndexToString, StringIndexer
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stowage.operators.encode import apply_vocabulary, dummy_name, fit_vocabulary, one_hot_encode, one_hot_levels
+from stowage.operators.encode import (
+    apply_vocabulary,
+    dummy_name,
+    fit_vocabulary,
+    one_hot_encode,
+    one_hot_levels,
+    vocabulary_sizes,
+)
 from stowage.operators.impute import fill_constants, fill_from_key_stat
 from stowage.operators.models import (
     accuracy,
@@ -42,6 +49,7 @@ FOREST_NUMERIC = ["CryoSleep", "Age", *SPEND, "TotalExp", "GroupID", "GroupSize"
 BOOST_NUMERIC = ["Age", *[f"Log{c}" for c in SPEND], "LogTotalExp"]
 BOOST_CODED = ["HomePlanet", "Destination", "Deck", "Side", "VIP", "CryoSleep", "NoExpenses", "Alone",
                "GroupSize", "GroupPos"]
+MAX_CATEGORICAL_LEVELS = 64  # the booster's bin count: each level of a category needs a bin
 DEFAULT_TREES = 200
 DEFAULT_BAGS = 24
 
@@ -71,12 +79,22 @@ def forest_tables(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFr
     return train_x, test_x, [*FOREST_NUMERIC, *dummies]
 
 
-def boosting_tables(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame, list[str]]:
-    """Label-coded model tables with log-scaled spend (codes fitted on the labelled manifest)."""
+def boosting_tables(
+    spark: SparkSession, data_dir: str
+) -> tuple[DataFrame, DataFrame, list[str], dict[str, int]]:
+    """Label-coded model tables with log-scaled spend (codes fitted on the labelled manifest).
+
+    Also returns the coded columns the booster splits as categories, with
+    their level counts: those with at most ``MAX_CATEGORICAL_LEVELS`` levels.
+    A coded column with more levels (a long position range) stays an ordered
+    code, since every level of a category needs its own bin.
+    """
     train, test = cleaned_pair(spark, data_dir, BOOST_OPTIONS)
     vocab = fit_vocabulary(train, BOOST_CODED)
+    sizes = vocabulary_sizes(vocab)
+    categorical = {c: sizes[c] for c in BOOST_CODED if 0 < sizes.get(c, 0) <= MAX_CATEGORICAL_LEVELS}
     return (apply_vocabulary(train, vocab, BOOST_CODED), apply_vocabulary(test, vocab, BOOST_CODED),
-            [*BOOST_NUMERIC, *BOOST_CODED])
+            [*BOOST_NUMERIC, *BOOST_CODED], categorical)
 
 
 def build_model_tables(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -89,12 +107,14 @@ def build_model_tables(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def assemble_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The labelled manifest as (PassengerId, feature values, numeric label) for the forest."""
-    train_x, _, features = forest_tables(spark, data_dir)
-    vec = assemble(train_x, features, LABEL, keep=[KEY])
-    from pyspark.ml.functions import vector_to_array
+    """The labelled manifest as (PassengerId, features, label) for the booster.
 
-    return vec.select(KEY, vector_to_array("features").alias("features"), "label")
+    ``features`` is one vector per passenger: logged spend and age, then the
+    label codes; the codes with few levels are marked as categorical slots in
+    the vector's ML attribute metadata, which MLlib's trees honour.
+    """
+    train_x, _, features, categorical = boosting_tables(spark, data_dir)
+    return assemble(train_x, features, LABEL, keep=[KEY], categorical=categorical)
 
 
 def label_encode(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -134,8 +154,8 @@ def train_forest_predict(spark: SparkSession, data_dir: str, num_trees: int = DE
 def train_boosting_predict(spark: SparkSession, data_dir: str, max_iter: int = 120,
                            out_path: str | None = None) -> DataFrame:
     """Fit boosted trees (120 rounds, rate 0.075, 6 rows per leaf) on label codes and predict every unlabelled passenger."""
-    train_x, test_x, features = boosting_tables(spark, data_dir)
-    data = cut_lineage(assemble(train_x, features, LABEL, keep=[KEY]))
+    train_x, test_x, features, categorical = boosting_tables(spark, data_dir)
+    data = cut_lineage(assemble(train_x, features, LABEL, keep=[KEY], categorical=categorical))
     model = boosting(max_iter=max_iter).fit(data)
     predictions = _predict_frame(model, test_x, features)
     if out_path:
@@ -145,9 +165,9 @@ def train_boosting_predict(spark: SparkSession, data_dir: str, max_iter: int = 1
 
 def boosting_cross_validation(spark: SparkSession, data_dir: str, k: int = 10, max_iter: int = 120) -> DataFrame:
     """Accuracy of the boosted model on each of k stratified folds (fold 0: the mean of the k)."""
-    train_x, _, features = boosting_tables(spark, data_dir)
+    train_x, _, features, categorical = boosting_tables(spark, data_dir)
     folds = fold_assignment(train_x.select(KEY, LABEL), KEY, LABEL, k)
-    data = cut_lineage(assemble(train_x, features, LABEL, keep=[KEY]).join(folds, KEY))
+    data = cut_lineage(assemble(train_x, features, LABEL, keep=[KEY], categorical=categorical).join(folds, KEY))
     jobs = [lambda i=i: boosting(max_iter=max_iter).fit(data.where(F.col("fold") != i)) for i in range(1, k + 1)]
     models = fit_in_parallel(jobs)
     scored = None
@@ -254,11 +274,13 @@ def holdout_accuracy(spark: SparkSession, data_dir: str, model: str = "forest",
     """Accuracy on a random tenth of distinct labelled passengers after fitting on the other nine tenths."""
     if model == "forest":
         train_x, _, features = forest_tables(spark, data_dir)
+        categorical = None
         estimator = forest(num_trees)
     else:
-        train_x, _, features = boosting_tables(spark, data_dir)
+        train_x, _, features, categorical = boosting_tables(spark, data_dir)
         estimator = boosting(max_iter=max_iter)
-    data = cut_lineage(assemble(train_x, features, LABEL, keep=[KEY]).withColumn("_u", hashed_unit(F.col(KEY), seed)))
+    vec = assemble(train_x, features, LABEL, keep=[KEY], categorical=categorical)
+    data = cut_lineage(vec.withColumn("_u", hashed_unit(F.col(KEY), seed)))
     fitted = estimator.fit(data.where(F.col("_u") >= 0.1))
     held = fitted.transform(data.where(F.col("_u") < 0.1))
     result = accuracy(held).join(
