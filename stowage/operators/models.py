@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stowage.operators.ordering import with_global_position
+from stowage.session import cut_lineage
 
 
 def feature_metadata(features: Sequence[str], categorical: Mapping[str, int]) -> dict:
@@ -60,13 +61,34 @@ def assemble(df: DataFrame, features: Sequence[str], label: str | None = None, k
     return vec.select(*keep, features_col, *(["label"] if label else []))
 
 
+def training_input(df: DataFrame) -> DataFrame:
+    """Materialize model input spread over at least one partition per core of the cluster.
+
+    A small cleaned table arrives coalesced into few partitions, which would
+    leave all but one core idle during a fit. The rows are spread round-robin
+    over the larger of the core count and the shuffle-partition setting (which
+    a cluster sizes for its data). They are then cut from their lineage (see
+    ``stowage.session.cut_lineage``) so that the fit's many passes read
+    stored rows instead of re-running the cleaning.
+    """
+    spark = df.sparkSession
+    cores = spark.sparkContext.defaultParallelism
+    target = max(cores, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    return cut_lineage(df.repartition(target))
+
+
 def forest(num_trees: int, seed: int = 123, max_depth: int = 9, impurity: str = "entropy",
            feature_subset: str = "sqrt", weight_col: str | None = None, bootstrap: bool = True,
            max_bins: int = 32) -> RandomForestClassifier:
-    """A random forest estimator with the manifest model's settings."""
+    """A random forest estimator with the manifest model's settings.
+
+    Node ids are cached between levels and up to 1 GiB of split statistics is
+    gathered per pass, so deep trees need fewer passes over the data.
+    """
     rf = RandomForestClassifier(numTrees=num_trees, seed=seed, maxDepth=max_depth, impurity=impurity,
                                 featureSubsetStrategy=feature_subset, bootstrap=bootstrap, maxBins=max_bins,
-                                labelCol="label", featuresCol="features")
+                                labelCol="label", featuresCol="features", cacheNodeIds=True,
+                                maxMemoryInMB=1024)
     if weight_col:
         rf = rf.setWeightCol(weight_col)
     return rf

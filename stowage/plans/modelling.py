@@ -32,12 +32,12 @@ from stowage.operators.models import (
     poisson_one,
     probability_of_one,
     stratified_folds as fold_assignment,
+    training_input,
 )
 from stowage.operators.rows import drop_null_rows
 from stowage.plans.cleaning import CleanOptions, clean
 from stowage.plans.derive import deck, side
 from stowage.sources.manifest import COLUMNS, SPEND, labelled_manifest, unlabelled_manifest
-from stowage.session import cut_lineage
 from stowage.sources.sinks import write_predictions_csv
 
 KEY = "PassengerId"
@@ -143,7 +143,7 @@ def train_forest_predict(spark: SparkSession, data_dir: str, num_trees: int = DE
                          out_path: str | None = None) -> DataFrame:
     """Fit an entropy forest (depth 9, square-root feature share) and predict every unlabelled passenger."""
     train_x, test_x, features = forest_tables(spark, data_dir)
-    data = cut_lineage(assemble(train_x, features, LABEL, keep=[KEY]))
+    data = training_input(assemble(train_x, features, LABEL, keep=[KEY]))
     model = forest(num_trees).fit(data)
     predictions = _predict_frame(model, test_x, features)
     if out_path:
@@ -155,7 +155,7 @@ def train_boosting_predict(spark: SparkSession, data_dir: str, max_iter: int = 1
                            out_path: str | None = None) -> DataFrame:
     """Fit boosted trees (120 rounds, rate 0.075, 6 rows per leaf) on label codes and predict every unlabelled passenger."""
     train_x, test_x, features, categorical = boosting_tables(spark, data_dir)
-    data = cut_lineage(assemble(train_x, features, LABEL, keep=[KEY], categorical=categorical))
+    data = training_input(assemble(train_x, features, LABEL, keep=[KEY], categorical=categorical))
     model = boosting(max_iter=max_iter).fit(data)
     predictions = _predict_frame(model, test_x, features)
     if out_path:
@@ -167,7 +167,7 @@ def boosting_cross_validation(spark: SparkSession, data_dir: str, k: int = 10, m
     """Accuracy of the boosted model on each of k stratified folds (fold 0: the mean of the k)."""
     train_x, _, features, categorical = boosting_tables(spark, data_dir)
     folds = fold_assignment(train_x.select(KEY, LABEL), KEY, LABEL, k)
-    data = cut_lineage(assemble(train_x, features, LABEL, keep=[KEY], categorical=categorical).join(folds, KEY))
+    data = training_input(assemble(train_x, features, LABEL, keep=[KEY], categorical=categorical).join(folds, KEY))
     jobs = [lambda i=i: boosting(max_iter=max_iter).fit(data.where(F.col("fold") != i)) for i in range(1, k + 1)]
     models = fit_in_parallel(jobs)
     scored = None
@@ -192,7 +192,7 @@ def forest_oob_accuracy(spark: SparkSession, data_dir: str, bags: int = DEFAULT_
     train_x, _, features = forest_tables(spark, data_dir)
     data = assemble(train_x, features, LABEL, keep=[KEY])
     weights = {f"_w{b}": poisson_one(hashed_unit(F.col(KEY), b, seed)) for b in range(bags)}
-    data = cut_lineage(data.withColumns(weights))
+    data = training_input(data.withColumns(weights))
     jobs = [
         lambda b=b: forest(1, seed=seed + b, weight_col=f"_w{b}", bootstrap=False).fit(data.where(F.col(f"_w{b}") > 0))
         for b in range(bags)
@@ -240,7 +240,7 @@ def _planet_tree(spark: SparkSession, data_dir: str):
     dummies = [dummy_name(c, v) for c in ["Destination", "deck", "side"] for v in levels[c]]
     features = [*dummies, *TREE_FEATURE_SOURCE]
     indexer = StringIndexer(inputCol="HomePlanet", outputCol="label", stringOrderType="alphabetAsc").fit(encoded)
-    data = cut_lineage(assemble(indexer.transform(encoded), features, "label", keep=[KEY, "HomePlanet"]))
+    data = training_input(assemble(indexer.transform(encoded), features, "label", keep=[KEY, "HomePlanet"]))
     # A child of at least 50 rows means no node under 100 rows is ever split.
     tree = DecisionTreeClassifier(maxDepth=4, impurity="gini", minInstancesPerNode=50, seed=123,
                                   labelCol="label", featuresCol="features").fit(data)
@@ -280,7 +280,7 @@ def holdout_accuracy(spark: SparkSession, data_dir: str, model: str = "forest",
         train_x, _, features, categorical = boosting_tables(spark, data_dir)
         estimator = boosting(max_iter=max_iter)
     vec = assemble(train_x, features, LABEL, keep=[KEY], categorical=categorical)
-    data = cut_lineage(vec.withColumn("_u", hashed_unit(F.col(KEY), seed)))
+    data = training_input(vec.withColumn("_u", hashed_unit(F.col(KEY), seed)))
     fitted = estimator.fit(data.where(F.col("_u") >= 0.1))
     held = fitted.transform(data.where(F.col("_u") < 0.1))
     result = accuracy(held).join(
