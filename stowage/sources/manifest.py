@@ -66,14 +66,18 @@ def clean_nan(df: DataFrame, columns: list[str] | None = None) -> DataFrame:
     return df.withColumns({c: F.nanvl(F.col(c), F.lit(None).cast("double")) for c in targets})
 
 
-def distinct_by_key(df: DataFrame, key: str = KEY) -> DataFrame:
-    """One row per key.
-
-    Rows repeated under one key are exact copies, so keeping any one of them is
-    exact. The shuffle is hash-partitioned on the key, which spreads evenly even
-    when one travel group is very large.
+def distinct_rows(df: DataFrame) -> DataFrame:
+    """One row per passenger, dropping re-sent copies.
+
+    Rows repeated under one PassengerId are exact copies, so removing repeated
+    whole rows leaves exactly one row per key. A whole-row distinct is a hash
+    aggregation keyed by every column; its shuffle spreads evenly even when one
+    travel group is very large. No later projection can be pushed below it, so
+    every branch of a plan that reads the manifest (group statistics joined
+    back, several fills) shares one identical exchange, which Spark runs once
+    and reuses, instead of one key-based deduplication per branch.
     """
-    return df.dropDuplicates([key])
+    return df.distinct()
 
 
 def manifest(
@@ -96,7 +100,7 @@ def manifest(
     if nan_as_null:
         df = clean_nan(df, NUMERIC)
     if distinct:
-        df = distinct_by_key(df)
+        df = distinct_rows(df)
     return df
 
 
@@ -139,7 +143,7 @@ def manifest_csv(
         .csv(path)
     )
     df = clean_nan(df, NUMERIC)
-    return distinct_by_key(df) if distinct else df
+    return distinct_rows(df) if distinct else df
 
 
 def write_manifest_csv(df: DataFrame, path: str) -> None:
