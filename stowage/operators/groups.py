@@ -45,10 +45,10 @@ def group_modes(
     value). A tie goes to the value held by the tied member with the smallest
     ``tie_col``, so the result does not depend on partitioning or row order.
 
-    Everything comes from one pass: the cells are unpivoted to (group, column,
-    value), counted with a partial aggregation (NULL cells included, which
-    gives the row count), reduced to the winner per (group, column), and folded
-    back to one row per group.
+    The cells are unpivoted to (group, column, value) and counted with a
+    partial aggregation (NULL cells included, which gives the row count); a
+    second aggregation per group picks each column's winner. A hot group
+    reaches the second step as one row per distinct (column, value).
     """
     long = df.where(F.col(group_col).isNotNull()).select(
         F.col(group_col),
@@ -66,13 +66,17 @@ def group_modes(
         F.count(F.lit(1)).alias("_n"), F.min("_tie").alias("_first")
     )
     # Known values first, then the highest count, then the smallest key holding the value.
-    rank = F.struct(F.col("_value").isNull().alias("unknown"), (-F.col("_n")).alias("neg_n"), F.col("_first"))
-    winners = counts.groupBy(group_col, "_column").agg(
-        F.min_by("_value", rank).alias("_mode"), F.sum("_n").alias("_rows")
-    )
-    return winners.groupBy(group_col).agg(
-        F.max("_rows").alias("_rows"),
-        *[F.max(F.when(F.col("_column") == c, F.col("_mode"))).alias(f"mode_{c}") for c in value_cols],
+    # A NULL ordering (another column's cell) is skipped by min_by.
+    def rank(c: str) -> Column:
+        return F.when(
+            F.col("_column") == c,
+            F.struct(F.col("_value").isNull().alias("unknown"), (-F.col("_n")).alias("neg_n"), F.col("_first")),
+        )
+
+    first = value_cols[0]
+    return counts.groupBy(group_col).agg(
+        F.sum(F.when(F.col("_column") == first, F.col("_n"))).alias("_rows"),
+        *[F.min_by("_value", rank(c)).alias(f"mode_{c}") for c in value_cols],
     )
 
 
