@@ -45,14 +45,19 @@ def _clean_line() -> Column:
     return F.regexp_replace(F.col("line"), "\r$", "")
 
 
-def _field_count(text: Column) -> Column:
+def _unquoted(text: Column) -> Column:
+    """The line with every double-quoted section (doubled quotes inside allowed) removed."""
+    return F.regexp_replace(text, '"(?:[^"]|"")*"', "")
+
+
+def _field_count(unquoted: Column) -> Column:
     """Fields under double-quote rules: commas outside quoted sections, plus one."""
-    unquoted = F.regexp_replace(text, '"([^"]|"")*"', "")
-    return (F.length(unquoted) - F.length(F.regexp_replace(unquoted, ",", "")) + 1).cast("int")
+    return (F.length(unquoted) - F.length(F.replace(unquoted, F.lit(","), F.lit(""))) + 1).cast("int")
 
 
-def _has_stray_quote(text: Column) -> Column:
-    return F.regexp_replace(text, '"([^"]|"")*"', "").contains('"')
+def _has_stray_quote(unquoted: Column) -> Column:
+    """A double quote left outside every quoted section: the quotes do not pair up."""
+    return unquoted.contains('"')
 
 
 def headers(lines: DataFrame) -> DataFrame:
@@ -75,16 +80,24 @@ def headers(lines: DataFrame) -> DataFrame:
 def parsed_lines(lines: DataFrame) -> DataFrame:
     """Every data line with its text fields, its file's header facts and a rejection reason (NULL if valid)."""
     head = headers(lines)
+    # Each line is parsed before it meets its file's header, so a filter on the
+    # rejection reason (which reads both) stops at the join and reads the parsed
+    # fields there, instead of parsing the line again for every field it tests.
+    # The quoted sections are stripped once; the field count and the quote check share it.
+    text = lines.select("line_id", "source_file", "line_no", _clean_line().alias("_text")).where(F.col("_text") != "")
+    parsed = text.select(
+        "line_id", "source_file", "line_no",
+        F.from_csv(F.col("_text"), TEXT_SCHEMA, CSV_OPTIONS).alias("_f"),
+        _unquoted(F.col("_text")).alias("_bare"),
+    )
     body = (
-        lines.select("line_id", "source_file", "line_no", _clean_line().alias("_text"))
+        parsed.withColumn("_count", _field_count(F.col("_bare")))
         .join(head, "source_file")
-        .where((F.col("line_no") > F.col("_header_no")) & (F.col("_text") != ""))
+        .where(F.col("line_no") > F.col("_header_no"))
     )
-    fields = F.from_csv(F.col("_text"), TEXT_SCHEMA, CSV_OPTIONS)
-    body = body.withColumn("_f", fields).withColumn("_count", _field_count(F.col("_text")))
     f = {c: F.nullif(F.col(f"_f.`{c}`"), F.lit("")) for c in COLUMNS}
     checks: list[tuple[Column, Column]] = [
-        (_has_stray_quote(F.col("_text")), F.lit("unbalanced quotes")),
+        (_has_stray_quote(F.col("_bare")), F.lit("unbalanced quotes")),
         (F.col("_count") != F.col("_expected"), F.format_string("field count %d, header has %d", "_count", "_expected")),
         (f["PassengerId"].isNull(), F.lit("empty PassengerId")),
     ]
