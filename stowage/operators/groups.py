@@ -27,9 +27,21 @@ def group_stats(df: DataFrame, group_col: str, aggs: Mapping[str, Column]) -> Da
     )
 
 
+def join_per_key(rows: DataFrame, facts: DataFrame, key: str, how: str = "left") -> DataFrame:
+    """Join ``facts``, one row per key, to ``rows``, where one key may hold a large share of the rows.
+
+    ``facts`` mostly comes from an aggregation by ``key``. Joining on a hash of the
+    key as well makes both sides shuffle for the join itself, and only then can
+    adaptive execution split the partition of a hot key.
+    """
+    part = "__part_of_key"
+    left, right = (df.withColumn(part, F.xxhash64(key)) for df in (rows, facts))
+    return left.join(right, [part, key], how).drop(part)
+
+
 def with_group_stats(df: DataFrame, group_col: str, aggs: Mapping[str, Column]) -> DataFrame:
     """Add per-group aggregates to every member row (NULL for a NULL group)."""
-    return df.join(group_stats(df, group_col, aggs), group_col, "left")
+    return join_per_key(df, group_stats(df, group_col, aggs), group_col)
 
 
 def group_modes(
@@ -96,7 +108,7 @@ def fill_from_group_mode(
     cols = list(defaults)
     types = {f.name: f.dataType for f in df.schema.fields}
     stats = group_modes(df, group_col, cols, tie_col)
-    joined = df.join(stats, group_col, "left")
+    joined = join_per_key(df, stats, group_col)
     size = F.col("_rows") if size_col is None else F.col(size_col)
     filled = {
         c: F.coalesce(
@@ -111,4 +123,4 @@ def fill_from_group_mode(
 
 def members_of_groups(df: DataFrame, group_col: str, qualifying: DataFrame) -> DataFrame:
     """Rows whose group appears in ``qualifying`` (a semi join; no row is repeated)."""
-    return df.join(qualifying.select(group_col), group_col, "left_semi")
+    return join_per_key(df, qualifying.select(group_col), group_col, "left_semi")

@@ -22,6 +22,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stowage.functions import round_even
+from stowage.operators.groups import join_per_key
 from stowage.operators.scalars import attach_scalars
 
 STATS = ("mean", "median")
@@ -87,7 +88,7 @@ def fill_from_key_stat(
     the cell NULL.
     """
     stats = key_statistics(source if source is not None else df, key, cols, stat, approx)
-    joined = df.join(stats, key, "left")
+    joined = join_per_key(df, stats, key)
     out = {}
     for c in cols:
         value = F.col(f"_stat_{c}")

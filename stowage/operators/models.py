@@ -95,7 +95,7 @@ def forest(num_trees: int, seed: int = 123, max_depth: int = 9, impurity: str =
 
 
 def boosting(max_iter: int = 120, step_size: float = 0.075, max_depth: int = 4, min_instances: int = 6,
-             seed: int = 123, max_bins: int = 64) -> GBTClassifier:
+             seed: int = 123, max_bins: int = 255) -> GBTClassifier:
     """Gradient-boosted trees for log loss with the manifest model's settings (depth 4 = at most 16 leaves)."""
     return GBTClassifier(maxIter=max_iter, stepSize=step_size, maxDepth=max_depth, minInstancesPerNode=min_instances,
                          seed=seed, maxBins=max_bins, lossType="logistic", labelCol="label", featuresCol="features")
@@ -116,16 +116,21 @@ def hashed_unit(key: Column, *salt: Column | int | str) -> Column:
     return (F.pmod(h, F.lit(1 << 53)).cast("double") / float(1 << 53))
 
 
-def poisson_one(u: Column, max_k: int = 12) -> Column:
-    """Inverse CDF of Poisson(1) at ``u``: how often a row is drawn into one bootstrap sample."""
+def poisson_one(u: Column) -> Column:
+    """Inverse CDF of Poisson(1) at ``u``: how often a row is drawn into one bootstrap sample.
+
+    The table goes on until its sum no longer grows in double precision.
+    """
     cdf = 0.0
     expr = None
     p = math.exp(-1.0)
-    for k in range(max_k):
+    k = 0
+    while cdf + p > cdf:
         cdf += p
         expr = F.when(u < cdf, F.lit(k)) if expr is None else expr.when(u < cdf, F.lit(k))
-        p = p / (k + 1)
-    return expr.otherwise(F.lit(max_k)).cast("double")
+        k += 1
+        p = p / k
+    return expr.otherwise(F.lit(k)).cast("double")
 
 
 def stratified_folds(df: DataFrame, key: str, label: str, k: int = 10, seed: int = 7) -> DataFrame:

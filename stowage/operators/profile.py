@@ -64,14 +64,13 @@ def share_within(df: DataFrame, part_by: str, n: str = "n") -> Column:
 def pearson(x: Column, y: Column) -> dict[str, Column]:
     """Pairwise-complete Pearson correlation pieces: rows with both values, r (NULL if constant), sums of squares.
 
-    ``r`` is Spark's ``corr``, which skips rows where either value is NULL and
-    keeps a six-number buffer per pair; a constant side gives NULL, not NaN.
+    Rows where either value is NULL are skipped, and a constant side gives NULL.
     Only the pieces a caller aggregates are computed.
     """
-    r = F.corr(x, y)
+    spread = F.sqrt(F.regr_sxx(y, x) * F.regr_syy(y, x))
     return {
         "n": F.regr_count(y, x),
         "sxx": F.regr_sxx(y, x),
         "syy": F.regr_syy(y, x),
-        "r": F.when(~F.isnan(r), r),
+        "r": F.try_divide(F.regr_sxy(y, x), spread),
     }

@@ -39,7 +39,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stowage.functions import group_number, group_position, part, round_even, row_total
-from stowage.operators.groups import group_modes
+from stowage.operators.groups import group_modes, join_per_key
 from stowage.operators.impute import fill_constants, fill_from_key_stat, fill_from_table_stat, fill_where
 from stowage.operators.rows import drop_where
 from stowage.session import cut_lineage
@@ -105,7 +105,7 @@ def prepare(df: DataFrame, log_transform_exp: bool = False, rules: str = "as_cod
         }
     )
     sizes = out.where(F.col("GroupID").isNotNull()).groupBy("GroupID").agg(F.max("GroupPos").alias("GroupSize"))
-    out = out.join(sizes, "GroupID", "left")
+    out = join_per_key(out, sizes, "GroupID")
     out = out.withColumns(
         {"Deck": part("Cabin", "/", 0), "CabinNum": part("Cabin", "/", 1), "Side": part("Cabin", "/", 2)}
     )
@@ -158,7 +158,7 @@ def _group_fills(df: DataFrame, options: CleanOptions) -> DataFrame:
         stats = modes.join(numeric, key, "left")
     else:
         stats = modes
-    joined = df.join(stats, key, "left")
+    joined = join_per_key(df, stats, key)
     filled = {
         c: F.coalesce(F.col(c), F.when(F.col("_rows") > 1, F.col(f"mode_{c}")), F.lit(d))
         for c, d in MODE_DEFAULTS.items()

@@ -27,7 +27,7 @@ QUANTILES = [0.1, 0.25, 0.5, 0.75, 0.9]
 
 def spend_histogram(spark: SparkSession, data_dir: str, bins: int = HIST_BINS) -> DataFrame:
     """Equal-width histograms of age and each bill, per outcome, over each segment's own range."""
-    p = labelled_manifest(spark, data_dir)
+    p = labelled_manifest(spark, data_dir, [*NUMERIC, "Transported"])
     long = long_values(p.withColumnRenamed("Transported", "segment"), {c: F.col(c) for c in NUMERIC}, keys=["segment"])
     hist = histogram(long, ["variable", "segment"], bins)
     return hist.select("variable", "segment", "bin", "lo", "hi", "n")
@@ -35,7 +35,7 @@ def spend_histogram(spark: SparkSession, data_dir: str, bins: int = HIST_BINS) -
 
 def age_density_by_class(spark: SparkSession, data_dir: str, points: int = 200) -> DataFrame:
     """Gaussian density of age per outcome, scaled by class share, on a 200-point grid reaching 3h."""
-    p = labelled_manifest(spark, data_dir).select(F.col("Transported").alias("class"), F.col("Age").alias("x"))
+    p = labelled_manifest(spark, data_dir, ["Transported", "Age"]).select(F.col("Transported").alias("class"), F.col("Age").alias("x"))
     long = p.where(F.col("x").isNotNull())
     dens = gaussian_kde(long, ["class"], points=points, cut=3.0)
     return dens.select("class", F.col("point").cast("int").alias("point"), "x", "density")
@@ -43,7 +43,7 @@ def age_density_by_class(spark: SparkSession, data_dir: str, points: int = 200)
 
 def box_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quartiles, whiskers and outlier counts of age per home planet and outcome."""
-    p = labelled_manifest(spark, data_dir).select("HomePlanet", "Transported", F.col("Age").alias("x"))
+    p = labelled_manifest(spark, data_dir, ["HomePlanet", "Transported", "Age"]).select("HomePlanet", "Transported", F.col("Age").alias("x"))
     long = p.where(F.col("x").isNotNull() & F.col("HomePlanet").isNotNull())
     return box_table(long, ["HomePlanet", "Transported"]).select(
         "HomePlanet", "Transported", "n", "q1", "median", "q3", "low_whisker", "high_whisker", "outliers"
@@ -56,7 +56,7 @@ def violin_profile(spark: SparkSession, data_dir: str, points: int = 100) -> Dat
     Each (band, outcome) density integrates to 1 over a 100-point grid reaching
     two bandwidths past the data; quartiles and the row count ride along.
     """
-    p = labelled_manifest(spark, data_dir)
+    p = labelled_manifest(spark, data_dir, ["Age", "Transported", *SPEND])
     _, label = band("Age", AGE_EDGES, AGE_LABELS)
     long = p.select(
         label.alias("age_band"), "Transported", F.log1p(total_spend()).alias("x")
@@ -70,7 +70,7 @@ def violin_profile(spark: SparkSession, data_dir: str, points: int = 100) -> Dat
 
 def pair_density(spark: SparkSession, data_dir: str, log: bool = False, bins: int = PAIR_BINS) -> DataFrame:
     """2-D binned counts of every pair of numeric columns per outcome, raw or ln(1+x)-scaled."""
-    p = labelled_manifest(spark, data_dir)
+    p = labelled_manifest(spark, data_dir, [*NUMERIC, "Transported"])
     values = {c: (F.log1p(c) if log and c in SPEND else F.col(c)) for c in NUMERIC}
     scaled = p.select("Transported", *[v.alias(c) for c, v in values.items()])
     ranges = scaled.agg(*[F.min(c).alias(f"_lo_{c}") for c in NUMERIC], *[F.max(c).alias(f"_hi_{c}") for c in NUMERIC])
@@ -100,13 +100,13 @@ def pair_density(spark: SparkSession, data_dir: str, log: bool = False, bins: in
 
 def point_sample(spark: SparkSession, data_dir: str, m: int = 500) -> DataFrame:
     """A repeatable sample of up to ``m`` passengers per deck (unknown deck is its own deck)."""
-    p = labelled_manifest(spark, data_dir)
+    p = labelled_manifest(spark, data_dir, ["Cabin", "Age", *SPEND])
     sample = sample_per_key(p, deck(), F.col("PassengerId"), m)
     return sample.select("PassengerId", F.col("_key").alias("deck"), "Age", total_spend().alias("total_spend"))
 
 
 def approx_spend_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approximate 10/25/50/75/90th percentiles of each bill per deck, with exact counts."""
-    p = labelled_manifest(spark, data_dir).select(deck().alias("deck"), *SPEND)
+    p = labelled_manifest(spark, data_dir, ["Cabin", *SPEND]).select(deck().alias("deck"), *SPEND)
     long = long_values(p.where(F.col("deck").isNotNull()), {c: F.col(c) for c in SPEND}, keys=["deck"], name="column")
     return approx_quantiles(long, ["deck", "column"], QUANTILES).select("deck", "column", "q", "n", "value")

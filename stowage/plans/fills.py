@@ -23,32 +23,32 @@ def _spends(df: DataFrame) -> DataFrame:
 
 def fill_constants_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Missing VIP and sleep flags become false, missing names the text 'Missing'."""
-    p = labelled_manifest(spark, data_dir)
+    p = labelled_manifest(spark, data_dir, ["VIP", "CryoSleep", "Name"])
     filled = fill_constants(p, {"VIP": False, "CryoSleep": False, "Name": "Missing"})
     return filled.select("PassengerId", "VIP", "CryoSleep", "Name")
 
 
 def fill_zero_when_asleep(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sleepers bill nothing: their missing bills become 0."""
-    p = labelled_manifest(spark, data_dir)
+    p = labelled_manifest(spark, data_dir, ["CryoSleep", *SPEND])
     return _spends(fill_where(p, SPEND, F.col("CryoSleep"), 0.0))
 
 
 def fill_sleep_from_spend(spark: SparkSession, data_dir: str) -> DataFrame:
     """A passenger who spent was awake: a missing sleep flag becomes false when the total is positive."""
-    p = labelled_manifest(spark, data_dir)
+    p = labelled_manifest(spark, data_dir, ["CryoSleep", *SPEND])
     return fill_where(p, ["CryoSleep"], total_spend() > 0, False).select("PassengerId", "CryoSleep")
 
 
 def fill_child_spend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Children bill nothing: missing bills of awake passengers aged 12 or less become 0."""
-    p = labelled_manifest(spark, data_dir)
+    p = labelled_manifest(spark, data_dir, ["CryoSleep", "Age", *SPEND])
     return _spends(fill_where(p, SPEND, ~F.col("CryoSleep") & (F.col("Age") <= 12), 0.0))
 
 
 def fill_planet_from_deck(spark: SparkSession, data_dir: str) -> DataFrame:
     """Deck G holds non-VIP Earth passengers, decks A to C Europa passengers: fill those gaps."""
-    p = labelled_manifest(spark, data_dir).withColumn("_deck", deck())
+    p = labelled_manifest(spark, data_dir, ["HomePlanet", "VIP", "Cabin"]).withColumn("_deck", deck())
     out = fill_where(p, ["HomePlanet"], F.col("_deck") == "G", "Earth")
     out = fill_where(out, ["HomePlanet"], F.col("_deck").isin("A", "B", "C"), "Europa")
     out = fill_where(out, ["VIP"], F.col("_deck") == "G", False)
@@ -57,13 +57,13 @@ def fill_planet_from_deck(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fill_sleep_from_age(spark: SparkSession, data_dir: str) -> DataFrame:
     """A missing sleep flag becomes 'older than 12' (still missing when age is missing)."""
-    p = labelled_manifest(spark, data_dir)
+    p = labelled_manifest(spark, data_dir, ["CryoSleep", "Age"])
     return fill_from_expression(p, "CryoSleep", F.col("Age") > 12).select("PassengerId", "CryoSleep")
 
 
 def fill_group_mode(spark: SparkSession, data_dir: str) -> DataFrame:
     """Missing destination, planet and cabin parts take the travel group's most common value."""
-    p = labelled_manifest(spark, data_dir).select(
+    p = labelled_manifest(spark, data_dir, ["Destination", "HomePlanet", "Cabin"]).select(
         "PassengerId",
         group().alias(GROUP),
         "Destination",
@@ -78,7 +78,7 @@ def fill_group_mode(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fill_zero_when_rest_zero(spark: SparkSession, data_dir: str) -> DataFrame:
     """An awake passenger whose every known bill is zero gets zero for the missing bills."""
-    p = labelled_manifest(spark, data_dir)
+    p = labelled_manifest(spark, data_dir, ["CryoSleep", *SPEND])
     all_zero = F.lit(True)
     for c in SPEND:
         all_zero = all_zero & F.coalesce(F.col(c) == 0, F.lit(True))
@@ -86,7 +86,7 @@ def fill_zero_when_rest_zero(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _with_deck(spark: SparkSession, data_dir: str) -> DataFrame:
-    return labelled_manifest(spark, data_dir).select("PassengerId", deck().alias("_deck"), *SPEND)
+    return labelled_manifest(spark, data_dir, ["Cabin", *SPEND]).select("PassengerId", deck().alias("_deck"), *SPEND)
 
 
 def fill_deck_median_spend(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -100,7 +100,7 @@ def fill_deck_mean_spend(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _group_then_deck(spark: SparkSession, data_dir: str, stat: str) -> DataFrame:
-    rows = labelled_manifest(spark, data_dir).select(
+    rows = labelled_manifest(spark, data_dir, ["Cabin", *SPEND]).select(
         "PassengerId", group().alias(GROUP), position().alias("_pos"), deck().alias("_deck"), *SPEND
     )
     sized = with_group_stats(rows, GROUP, {"_size": F.max("_pos")})
@@ -121,13 +121,13 @@ def fill_group_median_spend(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fill_mean_age(spark: SparkSession, data_dir: str) -> DataFrame:
     """Missing ages take the table's mean age rounded half to even."""
-    p = labelled_manifest(spark, data_dir).select("PassengerId", "Age")
+    p = labelled_manifest(spark, data_dir, ["Age"]).select("PassengerId", "Age")
     return fill_from_table_stat(p, ["Age"], "mean", rounding=0).select("PassengerId", "Age")
 
 
 def fill_cohort_mean_age(spark: SparkSession, data_dir: str) -> DataFrame:
     """Missing ages take the group's rounded mean, or for lone travellers the lone travellers' mean."""
-    rows = labelled_manifest(spark, data_dir).select(
+    rows = labelled_manifest(spark, data_dir, ["Age"]).select(
         "PassengerId", group().alias(GROUP), position().alias("_pos"), "Age"
     )
     sized = with_group_stats(rows, GROUP, {"_size": F.max("_pos")})

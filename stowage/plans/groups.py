@@ -11,10 +11,10 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from stowage.functions import family_name
-from stowage.operators.groups import fill_from_group_mode, group_stats, members_of_groups
+from stowage.operators.groups import fill_from_group_mode, group_stats, join_per_key, members_of_groups
 from stowage.operators.scalars import attach_scalars
 from stowage.plans.derive import GROUP, deck, group, total_spend
-from stowage.sources.manifest import labelled_manifest
+from stowage.sources.manifest import SPEND, labelled_manifest
 
 
 def deck_transport_share(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -24,7 +24,7 @@ def deck_transport_share(spark: SparkSession, data_dir: str) -> DataFrame:
     deck of the tied member with the smallest key); a lone traveller or a group
     with no known deck gets deck F.
     """
-    rows = labelled_manifest(spark, data_dir).select(
+    rows = labelled_manifest(spark, data_dir, ["Cabin", "Transported"]).select(
         "PassengerId", group().alias(GROUP), deck().alias("deck"), "Transported"
     )
     filled = fill_from_group_mode(rows, GROUP, {"deck": "F"}, tie_col="PassengerId")
@@ -37,7 +37,7 @@ def deck_transport_share(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def group_size_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """Number of groups of each size (distinct passengers) and the share of passengers in them."""
-    rows = labelled_manifest(spark, data_dir).select(group().alias(GROUP))
+    rows = labelled_manifest(spark, data_dir, []).select(group().alias(GROUP))
     sizes = group_stats(rows, GROUP, {"size": F.count(F.lit(1))})
     dist = sizes.groupBy("size").agg(F.count(F.lit(1)).alias("groups"))
     dist = dist.withColumn("passengers", F.col("groups") * F.col("size"))
@@ -49,7 +49,7 @@ def group_size_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def group_outcome_unanimity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Share of multi-member groups whose members all share one outcome."""
-    rows = labelled_manifest(spark, data_dir).select(group().alias(GROUP), "Transported")
+    rows = labelled_manifest(spark, data_dir, ["Transported"]).select(group().alias(GROUP), "Transported")
     per_group = group_stats(
         rows,
         GROUP,
@@ -70,7 +70,7 @@ def group_outcome_unanimity(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def group_distinct_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distribution of the number of distinct values (NULL counting as one) per multi-member group."""
-    p = labelled_manifest(spark, data_dir)
+    p = labelled_manifest(spark, data_dir, ["HomePlanet", "Destination", "Cabin", "Name"])
     attributes = {
         "HomePlanet": F.col("HomePlanet"),
         "Destination": F.col("Destination"),
@@ -105,7 +105,7 @@ def group_distinct_values(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def vip_group_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Among multi-member groups with a VIP, how many VIPs they hold."""
-    rows = labelled_manifest(spark, data_dir).select(group().alias(GROUP), "VIP")
+    rows = labelled_manifest(spark, data_dir, ["VIP"]).select(group().alias(GROUP), "VIP")
     groups = group_stats(
         rows, GROUP, {"_n": F.count(F.lit(1)), "vips": F.count_if(F.col("VIP"))}
     ).where((F.col("_n") >= 2) & (F.col("vips") >= 1))
@@ -118,7 +118,7 @@ def vip_group_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def vip_group_members(spark: SparkSession, data_dir: str) -> DataFrame:
     """Passengers of multi-member groups that hold at least one VIP."""
-    rows = labelled_manifest(spark, data_dir).select("PassengerId", group().alias(GROUP), "VIP")
+    rows = labelled_manifest(spark, data_dir, ["VIP"]).select("PassengerId", group().alias(GROUP), "VIP")
     qualifying = group_stats(
         rows, GROUP, {"_n": F.count(F.lit(1)), "_vips": F.count_if(F.col("VIP"))}
     ).where((F.col("_n") >= 2) & (F.col("_vips") >= 1))
@@ -134,7 +134,7 @@ def _spender_groups(p: DataFrame) -> DataFrame:
 
 def group_spender_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Share of multi-member groups with any non-spender, with at least half spenders, with one spender."""
-    groups = _spender_groups(labelled_manifest(spark, data_dir))
+    groups = _spender_groups(labelled_manifest(spark, data_dir, SPEND))
     counts = groups.agg(
         F.count(F.lit(1)).alias("groups"),
         F.count_if(F.col("_spenders") < F.col("_n")).alias("any_non_spender"),
@@ -155,7 +155,7 @@ def group_spender_rates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def single_spender_members(spark: SparkSession, data_dir: str) -> DataFrame:
     """Passengers of multi-member groups in which exactly one member spends."""
-    p = labelled_manifest(spark, data_dir)
+    p = labelled_manifest(spark, data_dir, SPEND)
     rows = p.select("PassengerId", group().alias(GROUP), (total_spend() > 0).alias("spender"))
     qualifying = _spender_groups(p).where(F.col("_spenders") == 1)
     kept = members_of_groups(rows, GROUP, qualifying)
@@ -167,7 +167,7 @@ def single_spender_members(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def group_mean_per_row(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each member's group size, group mean age and group median total spend."""
-    rows = labelled_manifest(spark, data_dir).select(
+    rows = labelled_manifest(spark, data_dir, ["Age", *SPEND]).select(
         "PassengerId", group().alias(GROUP), "Age", total_spend().alias("_total")
     )
     stats = group_stats(
@@ -179,6 +179,6 @@ def group_mean_per_row(spark: SparkSession, data_dir: str) -> DataFrame:
             "group_median_spend": F.median("_total"),
         },
     )
-    return rows.join(stats, GROUP, "left").select(
+    return join_per_key(rows, stats, GROUP).select(
         "PassengerId", "group_size", "group_mean_age", "group_median_spend"
     )

@@ -76,7 +76,7 @@ NULL_INDICATORS = ["HomePlanet", "CryoSleep", "Cabin", "Destination", "Age", "VI
 
 def null_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Correlation of missing-field indicators over incomplete passengers; constant ones left out."""
-    p = labelled_manifest(spark, data_dir)
+    p = labelled_manifest(spark, data_dir, [*(c for c in NULL_INDICATORS if c != "spend"), *SPEND])
     exprs = {c: F.col(c).isNull() for c in NULL_INDICATORS if c != "spend"}
     exprs["spend"] = row_total_strict(SPEND).isNull()
     ind = p.select(*[exprs[c].cast("double").alias(c) for c in NULL_INDICATORS])
@@ -107,7 +107,7 @@ def null_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rule_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each fill rule and target column: missing cells and how many the rule would fill."""
-    p = labelled_manifest(spark, data_dir).withColumn("_deck", deck())
+    p = labelled_manifest(spark, data_dir, ["CryoSleep", "HomePlanet", "VIP", "Cabin", "Age", *SPEND]).withColumn("_deck", deck())
     some_spend = F.lit(False)
     for c in SPEND:
         some_spend = some_spend | F.coalesce(F.col(c) > 0, F.lit(False))

@@ -37,6 +37,7 @@ from stowage.operators.models import (
 from stowage.operators.rows import drop_null_rows
 from stowage.plans.cleaning import CleanOptions, clean
 from stowage.plans.derive import deck, side
+from stowage.session import cut_lineage
 from stowage.sources.manifest import COLUMNS, SPEND, labelled_manifest, unlabelled_manifest
 from stowage.sources.sinks import write_predictions_csv
 
@@ -49,9 +50,11 @@ FOREST_NUMERIC = ["CryoSleep", "Age", *SPEND, "TotalExp", "GroupID", "GroupSize"
 BOOST_NUMERIC = ["Age", *[f"Log{c}" for c in SPEND], "LogTotalExp"]
 BOOST_CODED = ["HomePlanet", "Destination", "Deck", "Side", "VIP", "CryoSleep", "NoExpenses", "Alone",
                "GroupSize", "GroupPos"]
-MAX_CATEGORICAL_LEVELS = 64  # the booster's bin count: each level of a category needs a bin
-DEFAULT_TREES = 200
-DEFAULT_BAGS = 24
+ORDERED = ["GroupSize", "GroupPos"]  # numbers whose order matters; the other coded columns are categories
+SMALL_VOCABULARY = 10_000
+DEFAULT_TREES = 1100
+DEFAULT_BAGS = 22
+TREES_PER_BAG = 50
 
 
 def _model_ready(df: DataFrame, spend_cols: list[str]) -> DataFrame:
@@ -72,7 +75,7 @@ def forest_tables(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFr
     """One-hot model tables (levels from the labelled manifest; unseen levels give zeros) and feature names."""
     train, test = cleaned_pair(spark, data_dir, FOREST_OPTIONS)
     levels = one_hot_levels(train, ONE_HOT)
-    drop = ["Deck_T"]
+    drop = ["Deck_T", "Side_Missing"]
     train_x = one_hot_encode(train, levels, drop_columns=drop)
     test_x = one_hot_encode(test, levels, drop_columns=drop)
     dummies = [dummy_name(c, v) for c in ONE_HOT for v in levels[c] if dummy_name(c, v) not in drop]
@@ -84,16 +87,20 @@ def boosting_tables(
 ) -> tuple[DataFrame, DataFrame, list[str], dict[str, int]]:
     """Label-coded model tables with log-scaled spend (codes fitted on the labelled manifest).
 
-    Also returns the coded columns the booster splits as categories, with
-    their level counts: those with at most ``MAX_CATEGORICAL_LEVELS`` levels.
-    A coded column with more levels (a long position range) stays an ordered
-    code, since every level of a category needs its own bin.
+    Also returns the columns that the booster splits as categories, with their
+    level counts. Group size and position are ordered numbers and need no code.
     """
-    train, test = cleaned_pair(spark, data_dir, BOOST_OPTIONS)
-    vocab = fit_vocabulary(train, BOOST_CODED)
+    return booster_inputs(*cleaned_pair(spark, data_dir, BOOST_OPTIONS))
+
+
+def booster_inputs(train: DataFrame, test: DataFrame) -> tuple[DataFrame, DataFrame, list[str], dict[str, int]]:
+    """``boosting_tables`` for two cleaned manifests."""
+    coded = [c for c in BOOST_CODED if c not in ORDERED]
+    vocab = cut_lineage(fit_vocabulary(train, coded))
     sizes = vocabulary_sizes(vocab)
-    categorical = {c: sizes[c] for c in BOOST_CODED if 0 < sizes.get(c, 0) <= MAX_CATEGORICAL_LEVELS}
-    return (apply_vocabulary(train, vocab, BOOST_CODED), apply_vocabulary(test, vocab, BOOST_CODED),
+    small = sum(sizes.values()) <= SMALL_VOCABULARY
+    categorical = {c: sizes[c] for c in coded if sizes.get(c, 0)}
+    return (apply_vocabulary(train, vocab, coded, small=small), apply_vocabulary(test, vocab, coded, small=small),
             [*BOOST_NUMERIC, *BOOST_CODED], categorical)
 
 
@@ -120,9 +127,9 @@ def assemble_features(spark: SparkSession, data_dir: str) -> DataFrame:
 def label_encode(spark: SparkSession, data_dir: str) -> DataFrame:
     """Codes of planet, destination, deck and side fitted on the labelled manifest, applied to the unlabelled one."""
     cols = ["HomePlanet", "Destination", "Deck", "Side"]
-    train = labelled_manifest(spark, data_dir).select(
+    train = labelled_manifest(spark, data_dir, ["HomePlanet", "Destination", "Cabin"]).select(
         "HomePlanet", "Destination", deck().alias("Deck"), side().alias("Side"))
-    test = unlabelled_manifest(spark, data_dir).select(
+    test = unlabelled_manifest(spark, data_dir, ["HomePlanet", "Destination", "Cabin"]).select(
         KEY, "HomePlanet", "Destination", deck().alias("Deck"), side().alias("Side"))
     coded = apply_vocabulary(test, fit_vocabulary(train, cols), cols, unseen=-1)
     return coded.select(KEY, *cols)
@@ -130,7 +137,7 @@ def label_encode(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stratified_folds(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
     """Each labelled passenger's fold in 1..k, balanced within each outcome class."""
-    p = labelled_manifest(spark, data_dir).select(KEY, LABEL)
+    p = labelled_manifest(spark, data_dir, [LABEL]).select(KEY, LABEL)
     return fold_assignment(p, KEY, LABEL, k)
 
 
@@ -182,19 +189,20 @@ def boosting_cross_validation(spark: SparkSession, data_dir: str, k: int = 10, m
     return per_fold.unionByName(overall).select(F.col("fold").cast("int"), F.col("rows").cast("bigint"), "accuracy")
 
 
-def forest_oob_accuracy(spark: SparkSession, data_dir: str, bags: int = DEFAULT_BAGS, seed: int = 123) -> DataFrame:
+def forest_oob_accuracy(spark: SparkSession, data_dir: str, bags: int = DEFAULT_BAGS, seed: int = 123,
+                        trees_per_bag: int = TREES_PER_BAG) -> DataFrame:
     """Out-of-bag accuracy: each passenger scored only by trees whose bootstrap sample missed it.
 
     A passenger's draw count in bag b is Poisson(1) from a seeded hash of
-    (key, b), the same bootstrap MLlib itself approximates; each bag trains one
-    tree on its weighted rows.
+    (key, b), the same bootstrap MLlib itself approximates; the trees of a bag are
+    trained on its weighted rows and differ in the features that they may split on.
     """
     train_x, _, features = forest_tables(spark, data_dir)
     data = assemble(train_x, features, LABEL, keep=[KEY])
     weights = {f"_w{b}": poisson_one(hashed_unit(F.col(KEY), b, seed)) for b in range(bags)}
     data = training_input(data.withColumns(weights))
     jobs = [
-        lambda b=b: forest(1, seed=seed + b, weight_col=f"_w{b}", bootstrap=False).fit(data.where(F.col(f"_w{b}") > 0))
+        lambda b=b: forest(trees_per_bag, seed=seed + b, weight_col=f"_w{b}", bootstrap=False).fit(data.where(F.col(f"_w{b}") > 0))
         for b in range(bags)
     ]
     models = fit_in_parallel(jobs)
@@ -218,7 +226,7 @@ def forest_oob_accuracy(spark: SparkSession, data_dir: str, bags: int = DEFAULT_
 
 def best_age_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """Age threshold that best separates sleepers from awake passengers among those who spent nothing."""
-    p = labelled_manifest(spark, data_dir)
+    p = labelled_manifest(spark, data_dir, ["Age", "CryoSleep", *SPEND])
     strict_zero = F.lit(True)
     for c in SPEND:
         strict_zero = strict_zero & F.col(c).isNotNull() & (F.col(c) == 0)

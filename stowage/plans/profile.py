@@ -37,7 +37,7 @@ def schema_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def describe_numeric(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count, mean, sample deviation, min, interpolated quartiles and max per numeric column."""
-    p = labelled_manifest(spark, data_dir)
+    p = labelled_manifest(spark, data_dir, NUMERIC)
     aggs = []
     for c in NUMERIC:
         aggs += [
@@ -72,7 +72,7 @@ DESCRIBED_TEXT = ["PassengerId", "HomePlanet", "CryoSleep", "Cabin", "Destinatio
 
 def describe_categorical(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per text or boolean column: non-NULL count, distinct values, top value and its frequency."""
-    p = labelled_manifest(spark, data_dir)
+    p = labelled_manifest(spark, data_dir, DESCRIBED_TEXT)
     counts = value_counts(p, {c: F.col(c) for c in DESCRIBED_TEXT})
     return top_per_column(counts).select(
         "column", F.col("total").alias("n"), "distinct", "top", "freq"
@@ -84,7 +84,7 @@ COUNTED = ["HomePlanet", "CryoSleep", "Destination", "VIP", "Transported"]
 
 def category_value_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Frequency and share of each value of the categorical columns and the label."""
-    p = labelled_manifest(spark, data_dir)
+    p = labelled_manifest(spark, data_dir, COUNTED)
     counts = value_counts(p, {c: F.col(c) for c in COUNTED})
     return counts.select("column", "value", "n", share_within(counts, "column").alias("share"))
 
@@ -103,7 +103,7 @@ def key_multiplicity(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def spend_shares(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each amenity's total and share of all money billed, ranked from the largest."""
-    p = labelled_manifest(spark, data_dir)
+    p = labelled_manifest(spark, data_dir, SPEND)
     one = p.agg(*[F.sum(F.coalesce(F.col(c), F.lit(0.0))).alias(c) for c in SPEND])
     grand = row_total(SPEND)
     rows = unpivot_row(one, {c: {"total": F.col(c), "share": F.try_divide(F.col(c), grand)} for c in SPEND})
@@ -133,7 +133,7 @@ def _attribute(name: str):
 
 def crosstab_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Passenger counts per observed value pair of several attribute pairs."""
-    p = labelled_manifest(spark, data_dir)
+    p = labelled_manifest(spark, data_dir, [*COUNTED, "Cabin"])
     cells = F.array(
         *[
             F.struct(
@@ -157,7 +157,7 @@ SHARE_ATTRIBUTES = ["HomePlanet", "Destination", "CryoSleep", "VIP", "deck"]
 
 def category_share(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each category's passengers as a percent of known values and of all passengers."""
-    p = labelled_manifest(spark, data_dir)
+    p = labelled_manifest(spark, data_dir, ["HomePlanet", "Destination", "CryoSleep", "VIP", "Cabin"])
     counts = value_counts(p, {a: _attribute(a) for a in SHARE_ATTRIBUTES}, name="attribute")
     total = p.agg(F.count(F.lit(1)).alias("_all"))
     known = F.sum("n").over(Window.partitionBy("attribute"))
@@ -180,7 +180,7 @@ def _no_spend():
 
 def sleeper_spend_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Counts of sleepers, sleepers who spent, their summed spend, and awake non-spenders' share."""
-    p = labelled_manifest(spark, data_dir)
+    p = labelled_manifest(spark, data_dir, ["CryoSleep", *SPEND])
     asleep = F.col("CryoSleep")
     awake = ~F.col("CryoSleep")
     any_spend = F.lit(False)
@@ -204,7 +204,7 @@ def sleeper_spend_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def grouped_spend_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count, total, max, mean and median of total spend per deck."""
-    rows = labelled_manifest(spark, data_dir).select(deck().alias("deck"), total_spend().alias("_t"))
+    rows = labelled_manifest(spark, data_dir, ["Cabin", *SPEND]).select(deck().alias("deck"), total_spend().alias("_t"))
     return (
         rows.where(F.col("deck").isNotNull())
         .groupBy("deck")
@@ -220,7 +220,7 @@ def grouped_spend_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def deck_spend_composition(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per deck, each amenity's share of the deck's spending by awake passengers (deck T left out)."""
-    p = labelled_manifest(spark, data_dir)
+    p = labelled_manifest(spark, data_dir, ["CryoSleep", "Cabin", *SPEND])
     rows = p.where(~F.col("CryoSleep")).select(
         deck().alias("deck"), *[F.coalesce(F.col(c), F.lit(0.0)).alias(c) for c in SPEND]
     ).where(F.col("deck").isNotNull() & (F.col("deck") != "T"))
@@ -240,7 +240,7 @@ CORRELATED = ["CryoSleep", "Age", "VIP", "RoomService", "FoodCourt", "ShoppingMa
 
 def correlation_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pairwise-complete Pearson r of every pair of numeric and boolean columns (lower triangle)."""
-    p = labelled_manifest(spark, data_dir).select(*[F.col(c).cast("double").alias(c) for c in CORRELATED])
+    p = labelled_manifest(spark, data_dir, CORRELATED).select(*[F.col(c).cast("double").alias(c) for c in CORRELATED])
     pairs = [(a, b) for i, a in enumerate(CORRELATED) for b in CORRELATED[:i]]
     aggs = []
     for a, b in pairs:
@@ -265,7 +265,7 @@ TOP_COLUMNS = ["HomePlanet", "Destination", "Cabin", "deck", "Name"]
 
 def top_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """Most frequent value of each categorical column with its count and share."""
-    p = labelled_manifest(spark, data_dir)
+    p = labelled_manifest(spark, data_dir, ["HomePlanet", "Destination", "Cabin", "Name"])
     counts = value_counts(p, {c: _attribute(c) for c in TOP_COLUMNS})
     return top_per_column(counts).select(
         "column", F.col("top").alias("value"), F.col("freq").alias("n"), (F.col("freq") / F.col("total")).alias("share")
@@ -274,7 +274,7 @@ def top_values(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def decks_by_spend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Decks ordered by mean total spend, with their transported rate."""
-    rows = labelled_manifest(spark, data_dir).select(deck().alias("deck"), total_spend().alias("_t"), "Transported")
+    rows = labelled_manifest(spark, data_dir, ["Cabin", *SPEND, "Transported"]).select(deck().alias("deck"), total_spend().alias("_t"), "Transported")
     per_deck = (
         rows.where(F.col("deck").isNotNull())
         .groupBy("deck")
@@ -300,7 +300,7 @@ def _rate_attributes():
 
 def transported_rate_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
     """Share transported for each value of each categorical attribute and age band."""
-    p = labelled_manifest(spark, data_dir)
+    p = labelled_manifest(spark, data_dir, [*COUNTED, "Cabin", "Age"])
     long = long_cells(p, _rate_attributes(), keep=["Transported"], name="attribute")
     return (
         long.where(F.col("value").isNotNull())
@@ -315,8 +315,11 @@ DRIFT_COLUMNS = ["HomePlanet", "CryoSleep", "Destination", "VIP", "deck"]
 def train_test_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each categorical value's share in the labelled and unlabelled manifests, and the difference."""
     cells = {c: _attribute(c) for c in DRIFT_COLUMNS}
+    columns = ["HomePlanet", "CryoSleep", "Destination", "VIP", "Cabin"]
     sides = []
-    for tag, frame in (("train", labelled_manifest(spark, data_dir)), ("test", unlabelled_manifest(spark, data_dir))):
+    for tag, frame in (
+        ("train", labelled_manifest(spark, data_dir, columns)), ("test", unlabelled_manifest(spark, data_dir, columns))
+    ):
         sides.append(long_cells(frame, cells).withColumn("_side", F.lit(tag)))
     both = sides[0].unionByName(sides[1])
     counts = both.groupBy("column", "value").agg(
@@ -338,7 +341,7 @@ def train_test_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def awake_nonspender_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per deck, the share of awake passengers who spend nothing, for all ages and for adults."""
-    p = labelled_manifest(spark, data_dir)
+    p = labelled_manifest(spark, data_dir, ["CryoSleep", "Cabin", "Age", *SPEND])
     rows = p.where(~F.col("CryoSleep")).select(
         deck().alias("deck"), _no_spend().alias("_none"), F.coalesce(F.col("Age") >= 18, F.lit(False)).alias("_adult")
     ).where(F.col("deck").isNotNull())

@@ -46,8 +46,8 @@ def _clean_line() -> Column:
 
 
 def _unquoted(text: Column) -> Column:
-    """The line with every double-quoted section (doubled quotes inside allowed) removed."""
-    return F.regexp_replace(text, '"(?:[^"]|"")*"', "")
+    """The line without its quoted sections. Only a quote at the start of a field opens one; a doubled quote stays in it."""
+    return F.regexp_replace(text, '(^|,)"[^"]*+(?:""[^"]*+)*+"', "$1")
 
 
 def _field_count(unquoted: Column) -> Column:
@@ -56,8 +56,8 @@ def _field_count(unquoted: Column) -> Column:
 
 
 def _has_stray_quote(unquoted: Column) -> Column:
-    """A double quote left outside every quoted section: the quotes do not pair up."""
-    return unquoted.contains('"')
+    """A field that opens with a quote and never closes it."""
+    return unquoted.rlike('(?:^|,)"')
 
 
 def headers(lines: DataFrame) -> DataFrame:

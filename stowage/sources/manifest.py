@@ -10,6 +10,7 @@ with the same schema, so every job runs unchanged on either format.
 from __future__ import annotations
 
 import os
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -70,12 +71,9 @@ def distinct_rows(df: DataFrame) -> DataFrame:
     """One row per passenger, dropping re-sent copies.
 
     Rows repeated under one PassengerId are exact copies, so removing repeated
-    whole rows leaves exactly one row per key. A whole-row distinct is a hash
-    aggregation keyed by every column; its shuffle spreads evenly even when one
-    travel group is very large. No later projection can be pushed below it, so
-    every branch of a plan that reads the manifest (group statistics joined
-    back, several fills) shares one identical exchange, which Spark runs once
-    and reuses, instead of one key-based deduplication per branch.
+    rows leaves exactly one row per key, also when only some columns were
+    selected beside it. The shuffle spreads evenly even when one travel group is
+    very large. Branches of a plan that read the same columns share one exchange.
     """
     return df.distinct()
 
@@ -84,34 +82,42 @@ def manifest(
     spark: SparkSession,
     data_dir: str,
     name: str = TRAIN,
+    columns: Sequence[str] | None = None,
     *,
     labelled: bool | None = None,
     distinct: bool = True,
     nan_as_null: bool = True,
 ) -> DataFrame:
-    """A passenger manifest with its declared schema.
+    """A passenger manifest with its declared schema: the key and ``columns``, or all columns.
 
+    Only these columns are read and shuffled to remove repeated rows.
     ``distinct`` keeps one row per PassengerId (repeated rows are copies), and
     ``nan_as_null`` turns NaN amounts into NULL so that only NULL means missing.
     """
     if labelled is None:
         labelled = name != TEST
     df = read_table(spark, data_dir, name, LABELLED_SCHEMA if labelled else UNLABELLED_SCHEMA)
+    if columns is not None:
+        df = df.select(*dict.fromkeys([KEY, *columns]))
     if nan_as_null:
-        df = clean_nan(df, NUMERIC)
+        df = clean_nan(df)
     if distinct:
         df = distinct_rows(df)
     return df
 
 
-def labelled_manifest(spark: SparkSession, data_dir: str, **kwargs) -> DataFrame:
+def labelled_manifest(
+    spark: SparkSession, data_dir: str, columns: Sequence[str] | None = None, **kwargs
+) -> DataFrame:
     """The labelled manifest, one row per passenger, NaN as NULL."""
-    return manifest(spark, data_dir, TRAIN, labelled=True, **kwargs)
+    return manifest(spark, data_dir, TRAIN, columns, labelled=True, **kwargs)
 
 
-def unlabelled_manifest(spark: SparkSession, data_dir: str, **kwargs) -> DataFrame:
+def unlabelled_manifest(
+    spark: SparkSession, data_dir: str, columns: Sequence[str] | None = None, **kwargs
+) -> DataFrame:
     """The unlabelled manifest, one row per passenger, NaN as NULL."""
-    return manifest(spark, data_dir, TEST, labelled=False, **kwargs)
+    return manifest(spark, data_dir, TEST, columns, labelled=False, **kwargs)
 
 
 def manifest_csv(

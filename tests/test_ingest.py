@@ -11,6 +11,7 @@ import duckdb
 import pytest
 
 from stowage.plans.ingest import ingest_passenger_files, quarantine_bad_lines
+from stowage.sources.csv_lines import ingest, quarantine
 from stowage.sources.manifest import table_path
 from stowage.sources.sinks import write_ingested
 
@@ -107,3 +108,24 @@ def test_rerun_writes_no_duplicates(spark, sf001):
     second = write_ingested(lines, out)
     assert {k: spark.read.parquet(p).count() for k, p in second.items()} == counts
     assert os.path.isdir(second["labelled"])
+
+
+HEADER = "PassengerId,HomePlanet,CryoSleep,Cabin,Destination,Age,VIP,RoomService,FoodCourt,ShoppingMall,Spa,VRDeck,Name"
+
+
+@pytest.mark.parametrize("labelled", [True, False])
+def test_quotes_open_a_section_only_at_the_start_of_a_field(spark, labelled):
+    """The lines are made up for this test."""
+    names = {
+        "0001_01": '"' + "x, " * 33_334 + '"', "0002_01": 'A "B, C" D', "0003_01": 'Al 6" Bo', "0004_01": '"Bo, ""Al"""',
+        "0005_01": '"never closed',
+    }
+    end = ",True" if labelled else ""
+    lines = [HEADER + (",Transported" if labelled else "")]
+    lines += [f"{key},Earth,False,F/1/S,TRAPPIST-1e,30.0,False,0.0,0.0,0.0,0.0,0.0,{name}{end}" for key, name in names.items()]
+    table = spark.createDataFrame(
+        [(i, "made.csv", i, line) for i, line in enumerate(lines, 1)], "line_id long, source_file string, line_no long, line string"
+    )
+    got = {r.PassengerId: r.Name for r in ingest(table).collect()}
+    assert got == {"0001_01": "x, " * 33_334, "0003_01": 'Al 6" Bo', "0004_01": 'Bo, "Al"'}
+    assert {r.line_id for r in quarantine(table).collect()} == {3, 6}

@@ -37,14 +37,14 @@ def test_folds_are_disjoint_balanced_and_repeatable(spark, sf001):
 
 @pytest.mark.parametrize("model", ["forest", "boosting"])
 def test_held_out_accuracy_beats_majority(spark, sf001, model):
-    r = modelling.holdout_accuracy(spark, sf001, model).collect()[0]
+    r = modelling.holdout_accuracy(spark, sf001, model, num_trees=100).collect()[0]
     assert r.rows > 0
     assert r.accuracy >= r.majority_share + 0.03
 
 
 def test_forest_predicts_every_unlabelled_passenger_and_writes_csv(spark, sf001):
     out = os.path.join(tempfile.mkdtemp(prefix="stowage-pred-"), "predictions")
-    pred = modelling.train_forest_predict(spark, sf001, out_path=out).collect()
+    pred = modelling.train_forest_predict(spark, sf001, out_path=out, num_trees=100).collect()
     assert {r.PassengerId for r in pred} == _keys(sf001, "passengers_test")
     assert len(pred) == len({r.PassengerId for r in pred})
     assert all(r.Transported is not None for r in pred)
@@ -65,8 +65,8 @@ def test_boosting_predicts_every_unlabelled_passenger(spark, sf001):
 
 
 def test_out_of_bag_accuracy(spark, sf001):
-    r = modelling.forest_oob_accuracy(spark, sf001, bags=12).collect()[0]
-    assert r.bags == 12 and r.scored + r.never_oob == len(_keys(sf001, "passengers_train"))
+    r = modelling.forest_oob_accuracy(spark, sf001, bags=6, trees_per_bag=10).collect()[0]
+    assert r.bags == 6 and r.scored + r.never_oob == len(_keys(sf001, "passengers_train"))
     assert r.oob_accuracy >= 0.53
 
 
