@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from stowage.plans import cleaning, distributions, features, fills, groups, ingest, missing, modelling, profile
+from stowage.plans import cleaning, companions, distributions, features, fills, groups, ingest, missing, modelling, profile
 
 JOBS = {
     # group cohesion
@@ -96,4 +96,12 @@ JOBS = {
     "tree_leaf_profile": modelling.tree_leaf_profile,
     "forest_holdout_accuracy": modelling.forest_holdout_accuracy,
     "boosting_holdout_accuracy": modelling.boosting_holdout_accuracy,
+    "share_payer_spend": companions.share_payer_spend,
+    "category_fill_backtest": companions.category_fill_backtest,
+    "amenity_by_deck": profile.amenity_by_deck,
+    "first_passengers": profile.first_passengers,
+    "reconcile_exports": ingest.reconcile_exports,
+    "predict_from_exports": modelling.predict_from_exports,
+    "feature_catalog": modelling.feature_catalog,
+    "tune_boosting": modelling.tune_boosting,
 }

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from stowage.sources.csv_lines import LINE_SCHEMA, ingest, quarantine
+from stowage.sources.csv_lines import LINE_SCHEMA, ingest, quarantine, reconcile
 from stowage.sources.manifest import CSV_LINES, read_table
 
 
@@ -20,3 +20,8 @@ def ingest_passenger_files(spark: SparkSession, data_dir: str) -> DataFrame:
 def quarantine_bad_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every raw export line rejected by ingestion, with the reason."""
     return quarantine(_lines(spark, data_dir))
+
+
+def reconcile_exports(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Account for every line of every export file."""
+    return reconcile(_lines(spark, data_dir))

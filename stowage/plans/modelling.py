@@ -7,9 +7,11 @@ manifest only and applied to the unlabelled one.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.ml.classification import DecisionTreeClassifier
 from pyspark.ml.feature import IndexToString, StringIndexer
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from stowage.operators.encode import (
@@ -34,11 +36,13 @@ from stowage.operators.models import (
     stratified_folds as fold_assignment,
     training_input,
 )
+from stowage.operators.profile import long_cells
 from stowage.operators.rows import drop_null_rows
 from stowage.plans.cleaning import CleanOptions, clean
 from stowage.plans.derive import deck, side
 from stowage.session import cut_lineage
-from stowage.sources.manifest import COLUMNS, SPEND, labelled_manifest, unlabelled_manifest
+from stowage.sources.csv_lines import LINE_SCHEMA, first_valid, parsed_lines
+from stowage.sources.manifest import COLUMNS, CSV_LINES, SPEND, labelled_manifest, read_table, unlabelled_manifest
 from stowage.sources.sinks import write_predictions_csv
 
 KEY = "PassengerId"
@@ -55,6 +59,10 @@ SMALL_VOCABULARY = 10_000
 DEFAULT_TREES = 1100
 DEFAULT_BAGS = 22
 TREES_PER_BAG = 50
+TUNING_GRID = (
+    {"max_iter": 120, "step_size": 0.075, "min_instances": 6},
+    {"max_iter": 60, "step_size": 0.15, "min_instances": 6},
+)
 
 
 def _model_ready(df: DataFrame, spend_cols: list[str]) -> DataFrame:
@@ -65,10 +73,12 @@ def _model_ready(df: DataFrame, spend_cols: list[str]) -> DataFrame:
 
 def cleaned_pair(spark: SparkSession, data_dir: str, options: CleanOptions) -> tuple[DataFrame, DataFrame]:
     """Both manifests cleaned with their own statistics and made model-ready."""
-    spend = [f"Log{c}" for c in SPEND] if options.log_transform_exp else list(SPEND)
-    train = _model_ready(clean(labelled_manifest(spark, data_dir), options), spend)
-    test = _model_ready(clean(unlabelled_manifest(spark, data_dir), options), spend)
-    return train, test
+    return model_ready(labelled_manifest(spark, data_dir), options), model_ready(unlabelled_manifest(spark, data_dir), options)
+
+
+def model_ready(manifest: DataFrame, options: CleanOptions) -> DataFrame:
+    """A manifest cleaned by its own statistics, without missing amounts."""
+    return _model_ready(clean(manifest, options), [f"Log{c}" for c in SPEND] if options.log_transform_exp else list(SPEND))
 
 
 def forest_tables(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame, list[str]]:
@@ -170,6 +180,54 @@ def train_boosting_predict(spark: SparkSession, data_dir: str, max_iter: int = 1
     return predictions
 
 
+def predict_from_exports(spark: SparkSession, data_dir: str, max_iter: int = 120,
+                         out_path: str | None = None) -> DataFrame:
+    """From raw export lines to predictions: labelled files train the booster, passengers of the others are predicted."""
+    parsed = cut_lineage(parsed_lines(read_table(spark, data_dir, CSV_LINES, LINE_SCHEMA)))
+    known = first_valid(parsed.where("labelled")).drop("labelled").where(F.col(LABEL).isNotNull())
+    asked = first_valid(parsed.where("NOT labelled")).drop("labelled", LABEL)
+    train_x, test_x, features, categorical = booster_inputs(model_ready(known, BOOST_OPTIONS), model_ready(asked, BOOST_OPTIONS))
+    data = training_input(assemble(train_x, features, LABEL, keep=[KEY], categorical=categorical))
+    predictions = cut_lineage(_predict_frame(boosting(max_iter=max_iter).fit(data), test_x, features))
+    if out_path:
+        write_predictions_csv(predictions, out_path)
+    return predictions
+
+
+def feature_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The booster's inputs by kind; for categories their levels, and unlabelled passengers with a value never trained on."""
+    train, test = cleaned_pair(spark, data_dir, BOOST_OPTIONS)
+    cells = {c: F.col(c) for c in BOOST_CODED}
+    seen = long_cells(train, cells).where("value IS NOT NULL").distinct()
+    new = long_cells(test, cells).where("value IS NOT NULL").join(seen, ["column", "value"], "left_anti")
+    inputs = [(c, c in BOOST_CODED) for c in [*BOOST_NUMERIC, *BOOST_CODED]]
+    out = spark.createDataFrame(inputs, "column string, categorical boolean")
+    for name, rows in (("levels", seen), ("unseen", new)):
+        out = out.join(rows.groupBy("column").agg(F.count(F.lit(1)).alias(name)), "column", "left")
+    number = lambda c: F.when(F.col("categorical"), F.coalesce(F.col(c), F.lit(0))).alias(c)
+    return out.select(F.col("column").alias("feature"), "categorical", number("levels"), number("unseen"))
+
+
+def tune_boosting(spark: SparkSession, data_dir: str, grid: Sequence[dict] = TUNING_GRID, k: int = 5) -> DataFrame:
+    """Accuracy of each booster setting over the same k stratified folds, best first."""
+    train = model_ready(labelled_manifest(spark, data_dir), BOOST_OPTIONS)
+    train_x, _, features, categorical = booster_inputs(train, train)
+    folds = fold_assignment(train_x.select(KEY, LABEL), KEY, LABEL, k)
+    data = training_input(assemble(train_x, features, LABEL, keep=[KEY], categorical=categorical).join(folds, KEY))
+
+    def score(setting: dict, fold: int) -> tuple[str, float]:
+        model = boosting(**setting).fit(data.where(F.col("fold") != fold))
+        result = accuracy(model.transform(data.where(F.col("fold") == fold))).first()
+        return ", ".join(f"{n}={v}" for n, v in sorted(setting.items())), result["accuracy"]
+
+    scores = fit_in_parallel([lambda s=s, i=i: score(s, i) for s in grid for i in range(1, k + 1)])
+    per_setting = spark.createDataFrame(scores, "setting string, accuracy double").groupBy("setting").agg(
+        F.avg("accuracy").alias("mean_accuracy"), F.min("accuracy").alias("min_accuracy"), F.max("accuracy").alias("max_accuracy")
+    )
+    rank = F.row_number().over(Window.orderBy(F.desc("mean_accuracy"), "setting"))  # one row per setting
+    return per_setting.withColumn("rank", rank.cast("int"))
+
+
 def boosting_cross_validation(spark: SparkSession, data_dir: str, k: int = 10, max_iter: int = 120) -> DataFrame:
     """Accuracy of the boosted model on each of k stratified folds (fold 0: the mean of the k)."""
     train_x, _, features, categorical = boosting_tables(spark, data_dir)
@@ -265,8 +323,6 @@ def planet_rule_tree(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def tree_leaf_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows per (leaf, planet), the leaf's size and its Gini impurity, for the home-planet rule tree."""
-    from pyspark.sql import Window
-
     tree, data, _ = _planet_tree(spark, data_dir)
     leaves = tree.setLeafCol("leaf").transform(data).select(F.col("leaf").cast("int").alias("leaf"), "HomePlanet")
     counts = leaves.groupBy("leaf", "HomePlanet").agg(F.count(F.lit(1)).alias("n"))

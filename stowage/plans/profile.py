@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from stowage.functions import band, round_even, row_total
+from stowage.operators.ordering import head_rows
 from stowage.operators.profile import long_cells, pearson, share_within, top_per_column, unpivot_row, value_counts
 from stowage.operators.scalars import attach_scalars
 from stowage.plans.derive import deck, side, total_spend
@@ -235,6 +236,24 @@ def deck_spend_composition(spark: SparkSession, data_dir: str) -> DataFrame:
     return long.select("deck", "_s.column", F.col("_s.share").cast("double").alias("share"))
 
 
+DECKS = ["A", "B", "C", "D", "E", "F", "G"]
+
+
+def amenity_by_deck(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per amenity and one column per deck: the amenity's share of the deck's spending by awake passengers."""
+    p = labelled_manifest(spark, data_dir, ["CryoSleep", "Cabin", *SPEND]).where(~F.col("CryoSleep"))
+    sums = p.agg(*[F.sum(F.when(deck() == d, F.coalesce(F.col(c), F.lit(0.0)))).alias(f"{c}_{d}") for c in SPEND for d in DECKS])
+    share = {
+        c: {d: F.try_divide(F.col(f"{c}_{d}"), row_total([f"{x}_{d}" for x in SPEND])) for d in DECKS} for c in SPEND
+    }
+    return unpivot_row(sums, share, name="amenity")
+
+
+def first_passengers(spark: SparkSession, data_dir: str, n: int = 5) -> DataFrame:
+    """The ``n`` passengers with the lowest keys, with all columns."""
+    return head_rows(labelled_manifest(spark, data_dir), ["PassengerId"], n)
+
+
 CORRELATED = ["CryoSleep", "Age", "VIP", "RoomService", "FoodCourt", "ShoppingMall", "Spa", "VRDeck", "Transported"]
 
 

@@ -128,7 +128,31 @@ def parsed_lines(lines: DataFrame) -> DataFrame:
 
 def ingest(lines: DataFrame) -> DataFrame:
     """One typed, validated row per distinct passenger, with ``labelled`` from its file's header."""
-    valid = parsed_lines(lines).where(F.col("reason").isNull())
+    return first_valid(parsed_lines(lines))
+
+
+def reconcile(lines: DataFrame) -> DataFrame:
+    """Per file: its empty, rejected and valid lines, and the passengers in the valid ones.
+
+    Besides the header, these account for every line of the file.
+    """
+    empty = F.count_if(F.coalesce(_clean_line(), F.lit("")) == "")
+    files = lines.groupBy("source_file").agg(F.count(F.lit(1)).alias("lines"), empty.alias("empty"))
+    data = parsed_lines(lines).groupBy("source_file").agg(
+        F.count_if(F.col("reason").isNotNull()).alias("rejected"), F.count_if(F.col("reason").isNull()).alias("valid"),
+        F.count_distinct(F.when(F.col("reason").isNull(), F.col("PassengerId"))).alias("passengers"),
+    )
+    number = lambda c: F.coalesce(F.col(c), F.lit(0)).alias(c)
+    return (
+        files.join(headers(lines).select("source_file", "labelled"), "source_file", "left")
+        .join(data, "source_file", "left")
+        .select("source_file", "labelled", "lines", "empty", *[number(c) for c in ("rejected", "valid", "passengers")])
+    )
+
+
+def first_valid(parsed: DataFrame) -> DataFrame:
+    """Of each passenger's valid lines the earliest."""
+    valid = parsed.where(F.col("reason").isNull())
     row = F.struct(*[F.col(c) for c in COLUMNS], F.col("labelled"))
     first = valid.groupBy("PassengerId").agg(F.min_by(row, F.col("line_id")).alias("_r"))
     return first.select("_r.*")
