@@ -151,13 +151,15 @@ class CandidateJudge:
 
 
 def fit(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> CandidateJudge:
-    """Learn from at most ``MAX_TRAINING_DOCS`` documents with digits or an @, chosen by a hash of their id.
+    """Learn from at most ``MAX_TRAINING_DOCS`` documents, chosen by a hash of their id.
 
     Half of them train the trees and half set the threshold. If all candidates are
     alike, or no threshold is precise enough, no candidate is accepted.
     """
     chosen = docs.select(id_col).dropna().distinct().orderBy(F.xxhash64(id_col), id_col).limit(MAX_TRAINING_DOCS)
-    rows = with_spans(docs.select(id_col, text_col).join(F.broadcast(chosen), id_col), text_col)
+    # Stored first: otherwise the search for candidates would be pushed below the join, and run over all documents.
+    sample = cut_lineage(docs.select(id_col, text_col).join(F.broadcast(chosen), id_col))
+    rows = with_spans(sample, text_col)
     found = cut_lineage(rows.select(F.pmod(F.hash(id_col), F.lit(2)).alias("part"), F.inline("candidates")))
     names = [c for c in found.columns if c not in ("part", "kind", "start", "end", "holds_base")]
     label = F.col("holds_base").cast("double")

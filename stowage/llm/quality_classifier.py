@@ -39,7 +39,7 @@ def features_of(text: str) -> set[str]:
         "repeats": sum(a == b for a, b in zip(words, words[1:])) / n,
         "different": len(set(words)) / n ** 0.9,
     }
-    return {f"<{k} {math.ceil(min(v, 1) * 10)}>" for k, v in shares.items()} | set(_WORD.findall(text.lower()))
+    return {f"<{k} {math.ceil(min(v, 1) * 5)}>" for k, v in shares.items()} | set(_WORD.findall(text.lower()))
 
 
 def _weight(good: int, all_good: int, bad: int, all_bad: int) -> float:
