@@ -69,7 +69,11 @@ def map_texts(
 
 
 def count_in_tasks(
-    docs: DataFrame, columns: list[Column], tally: Callable[[list[list], Counter], None], schema: str
+    docs: DataFrame,
+    columns: list[Column],
+    tally: Callable[[list[list], Counter], None],
+    schema: str,
+    rows_at_once: int = ROWS_AT_ONCE,
 ) -> DataFrame:
     """Count things per task before anything is shuffled; the caller sums the counts of all tasks.
 
@@ -80,8 +84,8 @@ def count_in_tasks(
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts: Counter = Counter()
         for batch in batches:
-            for start in range(0, batch.num_rows, ROWS_AT_ONCE):
-                tally([c.to_pylist() for c in batch.slice(start, ROWS_AT_ONCE).columns], counts)
+            for start in range(0, batch.num_rows, rows_at_once):
+                tally([c.to_pylist() for c in batch.slice(start, rows_at_once).columns], counts)
                 if len(counts) > COUNTS_AT_ONCE:
                     yield from handed_over(counts)
         yield from handed_over(counts)

@@ -9,6 +9,7 @@ size is bounded by the number of languages, not by the corpus it was counted fro
 from __future__ import annotations
 
 from collections import Counter
+from collections.abc import Iterable
 from itertools import chain
 
 import numpy as np
@@ -24,6 +25,8 @@ from stowage.session import cut_lineage
 MIN_SHARE = 1e-5
 LONGEST_GROUP = 4
 UNDETERMINED = "und"
+#: Words whose letter groups are counted at once.
+WORDS_AT_ONCE = 10_000
 _WORD = regex.compile(r"\p{L}+")
 #: Words whose scores a worker remembers; when full it starts anew.
 _REMEMBERED = 400_000
@@ -47,24 +50,37 @@ class LanguageModel:
         self.languages = sorted({lang for lang, _ in totals})
         column = {lang: i for i, lang in enumerate(self.languages)}
         unseen = [
-            np.array([np.log(0.5 / (totals.get((lang, kind), 0) + 1)) for lang in self.languages])
+            [np.log(0.5 / (totals.get((lang, kind), 0) + 1)) for lang in self.languages]
             for kind in range(LONGEST_GROUP + 1)
         ]
-        self.known: dict[tuple[int, str], np.ndarray] = {}
+        self.words: dict[str, int] = {}  # rows of known words in the table of log frequencies
+        self.groups: dict[str, int] = {}
+        known: list[list[float]] = []
         for lang, item, kind, n in counts:
-            scores = self.known.setdefault((kind, item), unseen[kind].copy())
-            scores[column[lang]] = np.log(n / totals[lang, kind])
+            row = (self.groups if kind else self.words).setdefault(item, len(known))
+            if row == len(known):
+                known.append(unseen[kind].copy())
+            known[row][column[lang]] = np.log(n / totals[lang, kind])
+        self.known = np.array([*known, [0.0] * len(self.languages)])  # the last row stands for nothing known
         self._rows: dict[str, int] = {}
         self._scores = np.zeros((0, len(self.languages)))
 
-    def score_of(self, word: str) -> np.ndarray:
-        if (scores := self.known.get((0, word))) is not None:
-            return scores
+    def evidence_of(self, word: str) -> list[int]:
+        """The row of a known word, or else those of its longest known letter groups."""
+        if (row := self.words.get(word)) is not None:
+            return [row]
         for length in range(LONGEST_GROUP, 0, -1):
-            found = [s for g in groups_of(word, length) if (s := self.known.get((length, g))) is not None]
+            found = [row for g in groups_of(word, length) if (row := self.groups.get(g)) is not None]
             if found:
-                return np.mean(found, axis=0)
-        return np.zeros(len(self.languages))
+                return found
+        return [-1]
+
+    def scores_of(self, words: Iterable[str]) -> np.ndarray:
+        """Mean log frequency of each word's evidence, one column per language."""
+        rows = [self.evidence_of(w) for w in words]
+        sizes = np.array([len(r) for r in rows])
+        summed = np.add.reduceat(self.known[list(chain.from_iterable(rows))], np.cumsum(sizes) - sizes)
+        return summed / sizes[:, None]
 
     def predict(self, texts: list[str | None]) -> tuple[list[str], list[float]]:
         """Language and its probability for each text."""
@@ -77,7 +93,7 @@ class LanguageModel:
             self._rows.update(zip(new, range(start, start + len(new))))
             if len(self._rows) > len(self._scores):
                 self._scores = np.resize(self._scores, (2 * len(self._rows), len(self.languages)))
-            self._scores[start : start + len(new)] = [self.score_of(w) for w in new]
+            self._scores[start : start + len(new)] = self.scores_of(new)
         sizes = [len(w) for w in words]
         rows = np.fromiter(map(self._rows.__getitem__, chain.from_iterable(words)), np.int64, sum(sizes))
         ends = np.cumsum(sizes)
@@ -106,16 +122,22 @@ def fit(labelled: DataFrame, text_col: str = "text", lang_col: str = "lang") ->
                 counts[lang, word] += n
 
     def tally_groups(columns: list[list], counts: Counter) -> None:
+        alike: dict[tuple[str, int], list[str]] = {}
         for lang, word, n in zip(*columns):
+            alike.setdefault((lang, n), []).append(word)
+        for (lang, n), some in alike.items():
+            padded = f" {'  '.join(some)} "  # a group that reaches into the next word has two spaces
             for length in range(1, LONGEST_GROUP + 1):
-                for group in groups_of(word, length):
-                    counts[lang, group, length] += n
+                found = Counter(map("".join, zip(*(padded[i:] for i in range(length)))))
+                for group, times in found.items():
+                    if "  " not in group and group != " ":
+                        counts[lang, group, length] += n * times
 
     rows = labelled.where(F.col(lang_col).isNotNull())
     words = count_in_tasks(rows, [F.col(lang_col), text_of(text_col)], tally_words, "lang string, item string, n long")
     words = cut_lineage(words.groupBy("lang", "item").agg(F.sum("n").alias("n")))
     groups = count_in_tasks(
-        words, [F.col(c) for c in words.columns], tally_groups, "lang string, item string, kind int, n long"
+        words, [F.col(c) for c in words.columns], tally_groups, "lang string, item string, kind int, n long", WORDS_AT_ONCE
     ).groupBy("lang", "item", "kind").agg(F.sum("n").alias("n"))
     items = cut_lineage(words.select("lang", "item", F.lit(0).alias("kind"), "n").union(groups))
     totals = items.groupBy("lang", "kind").agg(F.sum("n").alias("total"))
