@@ -17,6 +17,11 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from stowage.session import cut_lineage
+
+#: Rows up to which a table of facts per key is sent to every task.
+FEW_KEYS = 10_000
+
 
 def group_stats(df: DataFrame, group_col: str, aggs: Mapping[str, Column]) -> DataFrame:
     """One row per group with the named aggregates; NULL groups are left out."""
@@ -39,6 +44,18 @@ def join_per_key(rows: DataFrame, facts: DataFrame, key: str, how: str = "left")
     return left.join(right, [part, key], how).drop(part)
 
 
+def join_few_keys(rows: DataFrame, facts: DataFrame, key: str, how: str = "left") -> DataFrame:
+    """Join ``facts``, one row per key, where keys should be few, such as decks.
+
+    The facts are computed first. If there are at most ``FEW_KEYS`` they are broadcast and
+    the rows stay where they are; otherwise the join is that of ``join_per_key``.
+    """
+    facts = cut_lineage(facts)
+    if facts.count() > FEW_KEYS:
+        return join_per_key(rows, facts, key, how)
+    return rows.join(F.broadcast(facts), key, how)
+
+
 def with_group_stats(df: DataFrame, group_col: str, aggs: Mapping[str, Column]) -> DataFrame:
     """Add per-group aggregates to every member row (NULL for a NULL group)."""
     return join_per_key(df, group_stats(df, group_col, aggs), group_col)

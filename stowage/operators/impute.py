@@ -4,7 +4,8 @@ The shared primitive is *fill-where*: ``when(c IS NULL AND condition, value)``.
 Statistic fills aggregate once per key and join the statistics back:
 
 * a *stratum* (a low-cardinality key such as a deck) gives a table with one
-  row per stratum; adaptive execution broadcasts it at run time,
+  row per stratum; it is broadcast after a check of its size, so the rows are
+  not shuffled by a key of a few values,
 * a *group* (a high-cardinality key such as a travel group) gives one row per
   group, folded map-side by partial aggregation and joined on the group key,
   so a very large group never lands whole in one task.
@@ -22,7 +23,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stowage.functions import round_even
-from stowage.operators.groups import join_per_key
+from stowage.operators.groups import join_few_keys, join_per_key
 from stowage.operators.scalars import attach_scalars
 
 STATS = ("mean", "median")
@@ -79,16 +80,17 @@ def fill_from_key_stat(
     source: DataFrame | None = None,
     rounding: int | None = None,
     approx: bool = False,
+    few_keys: bool = False,
 ) -> DataFrame:
     """Fill NULLs of ``cols`` with the key's statistic of that column.
 
     ``rows`` limits which rows are filled; ``source`` is the table the
     statistics are taken from (default: ``df`` itself); ``rounding`` rounds the
-    statistic half to even. A NULL key, or a key with no known value, leaves
+    statistic half to even; ``few_keys`` says that the key is a stratum. A NULL key, or a key with no known value, leaves
     the cell NULL.
     """
     stats = key_statistics(source if source is not None else df, key, cols, stat, approx)
-    joined = join_per_key(df, stats, key)
+    joined = (join_few_keys if few_keys else join_per_key)(df, stats, key)
     out = {}
     for c in cols:
         value = F.col(f"_stat_{c}")

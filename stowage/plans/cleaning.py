@@ -24,11 +24,10 @@ session's checkpoint folder once the group fills are done. The later deck and
 table statistics each read that table twice (to aggregate and to join back),
 so without the cut every later step would recompute the whole cascade.
 
-Shuffles: every group statistic (size, modes, spend and age statistics) is
-computed in one keyed aggregation over the table as it stands after the
-row-local rules, and joined back once. The deck statistics and table means are
-small aggregates attached by broadcast (adaptive execution decides for the
-deck table at run time).
+Shuffles: the group size is joined first, since rules depend on it. The other
+group statistics (modes, spend and age) are taken from the table as it stands
+after the row-local rules, put together per group, and joined back once. The deck
+statistics, after a check of their size, and the table means are broadcast.
 """
 
 from __future__ import annotations
@@ -42,8 +41,9 @@ from stowage.functions import group_number, group_position, part, round_even, ro
 from stowage.operators.groups import group_modes, join_per_key
 from stowage.operators.impute import fill_constants, fill_from_key_stat, fill_from_table_stat, fill_where
 from stowage.operators.rows import drop_where
-from stowage.session import cut_lineage
-from stowage.sources.manifest import SPEND
+from stowage.session import cut_lineage, output_dir
+from stowage.sources.manifest import SPEND, labelled_manifest
+from stowage.sources.sinks import new_folder, write_table
 
 EXPENSE_STRATEGIES = ("mean", "median", "group_mean", "group_median")
 AGE_STRATEGIES = ("mean", "median", "group_mean")
@@ -196,9 +196,9 @@ def impute(prepared: DataFrame, options: CleanOptions | None = None, **kwargs) -
     # ages and the ages used do not depend on bills, so no step re-reads another.
     base = df
     if options.expense_strat in ("mean", "median"):
-        df = fill_from_key_stat(df, "Deck", SPEND, options.expense_strat, source=base)
+        df = fill_from_key_stat(df, "Deck", SPEND, options.expense_strat, source=base, few_keys=True)
     else:
-        df = fill_from_key_stat(df, "Deck", SPEND, "median", rows=F.col("GroupSize") == 1, source=base)
+        df = fill_from_key_stat(df, "Deck", SPEND, "median", rows=F.col("GroupSize") == 1, source=base, few_keys=True)
     if options.age_strat in ("mean", "median"):
         df = fill_from_table_stat(df, ["Age"], options.age_strat, rounding=0, source=base)
     else:
@@ -238,33 +238,29 @@ def clean(df: DataFrame, options: CleanOptions | None = None, **kwargs) -> DataF
     return finalize(imputed, options.log_transform_exp)
 
 
-
 def prepare_passengers(spark, data_dir: str) -> DataFrame:
     """The labelled manifest prepared: typed flags, total spend, key and cabin parts (20 columns)."""
-    from stowage.sources.manifest import labelled_manifest
-
     return prepare(labelled_manifest(spark, data_dir))
 
 
 def impute_passengers(spark, data_dir: str) -> DataFrame:
     """The labelled manifest prepared and imputed with the default options (20 columns)."""
-    from stowage.sources.manifest import labelled_manifest
-
     options = CleanOptions()
     return impute(prepare(labelled_manifest(spark, data_dir), options.log_transform_exp, options.rules), options)
 
 
 def finalize_passengers(spark, data_dir: str) -> DataFrame:
     """The labelled manifest prepared, imputed and finalized with log-scaled spend (22 columns)."""
-    from stowage.sources.manifest import labelled_manifest
-
     options = CleanOptions(log_transform_exp=True)
     imputed = impute(prepare(labelled_manifest(spark, data_dir), True, options.rules), options)
     return finalize(imputed, was_log_transf=True)
 
 
 def clean_passengers(spark, data_dir: str) -> DataFrame:
-    """The whole cleaning job with default options on the labelled manifest (22 columns)."""
-    from stowage.sources.manifest import labelled_manifest
+    """The whole cleaning job with default options on the labelled manifest (22 columns).
 
-    return clean(labelled_manifest(spark, data_dir))
+    The clean table is written to a new folder of the session's output folder and read from there.
+    """
+    path = new_folder(output_dir(spark), "clean-passengers")
+    write_table(clean(labelled_manifest(spark, data_dir)), path)
+    return spark.read.parquet(path)

@@ -7,13 +7,17 @@ rule touches; known values never change.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from stowage.functions import round_even
 from stowage.operators.groups import fill_from_group_mode, with_group_stats
 from stowage.operators.impute import fill_constants, fill_from_expression, fill_from_key_stat, fill_from_table_stat, fill_where
 from stowage.plans.cleaning import MODE_DEFAULTS
 from stowage.plans.derive import GROUP, cabin_number, deck, group, position, side, total_spend
+from stowage.session import cut_lineage
 from stowage.sources.manifest import SPEND, labelled_manifest
 
 
@@ -91,32 +95,34 @@ def _with_deck(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fill_deck_median_spend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each missing bill takes the median of that bill on the passenger's deck."""
-    return _spends(fill_from_key_stat(_with_deck(spark, data_dir), "_deck", SPEND, "median"))
+    return _spends(fill_from_key_stat(_with_deck(spark, data_dir), "_deck", SPEND, "median", few_keys=True))
 
 
 def fill_deck_mean_spend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each missing bill takes the mean of that bill on the passenger's deck."""
-    return _spends(fill_from_key_stat(_with_deck(spark, data_dir), "_deck", SPEND, "mean"))
+    return _spends(fill_from_key_stat(_with_deck(spark, data_dir), "_deck", SPEND, "mean", few_keys=True))
 
 
-def _group_then_deck(spark: SparkSession, data_dir: str, stat: str) -> DataFrame:
+def _group_then_deck(spark: SparkSession, data_dir: str, stat: Callable[[str], Column]) -> DataFrame:
     rows = labelled_manifest(spark, data_dir, ["Cabin", *SPEND]).select(
         "PassengerId", group().alias(GROUP), position().alias("_pos"), deck().alias("_deck"), *SPEND
     )
-    sized = with_group_stats(rows, GROUP, {"_size": F.max("_pos")})
-    step1 = fill_from_key_stat(sized, GROUP, SPEND, stat, rows=F.col("_size") > 1)
-    step2 = fill_from_key_stat(step1, "_deck", SPEND, "median", rows=F.col("_size") == 1)
-    return _spends(step2)
+    filled = with_group_stats(rows, GROUP, {"_size": F.max("_pos"), **{f"_group_{c}": stat(c) for c in SPEND}})
+    for c in SPEND:
+        filled = fill_where(filled, [c], F.col("_size") > 1, F.col(f"_group_{c}"))
+    # The deck medians and the rows that take them both read this table.
+    filled = cut_lineage(filled.select("PassengerId", "_size", "_deck", *SPEND))
+    return _spends(fill_from_key_stat(filled, "_deck", SPEND, "median", rows=F.col("_size") == 1, few_keys=True))
 
 
 def fill_group_mean_spend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Missing bills take the travel group's mean; lone travellers' take the deck median afterwards."""
-    return _group_then_deck(spark, data_dir, "mean")
+    return _group_then_deck(spark, data_dir, F.avg)
 
 
 def fill_group_median_spend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Missing bills take the travel group's median; lone travellers' take the deck median afterwards."""
-    return _group_then_deck(spark, data_dir, "median")
+    return _group_then_deck(spark, data_dir, F.median)
 
 
 def fill_mean_age(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -130,8 +136,9 @@ def fill_cohort_mean_age(spark: SparkSession, data_dir: str) -> DataFrame:
     rows = labelled_manifest(spark, data_dir, ["Age"]).select(
         "PassengerId", group().alias(GROUP), position().alias("_pos"), "Age"
     )
-    sized = with_group_stats(rows, GROUP, {"_size": F.max("_pos")})
-    step1 = fill_from_key_stat(sized, GROUP, ["Age"], "mean", rows=F.col("_size") > 1, rounding=0)
+    filled = with_group_stats(rows, GROUP, {"_size": F.max("_pos"), "_group_age": F.avg("Age")})
+    filled = fill_where(filled, ["Age"], F.col("_size") > 1, round_even(F.col("_group_age"), 0))
+    # The lone travellers' mean and the rows that take it both read this table.
+    filled = cut_lineage(filled.select("PassengerId", "_size", "Age"))
     lone = F.col("_size") == 1
-    step2 = fill_from_table_stat(step1, ["Age"], "mean", rows=lone, over=lone, rounding=0)
-    return step2.select("PassengerId", "Age")
+    return fill_from_table_stat(filled, ["Age"], "mean", rows=lone, over=lone, rounding=0).select("PassengerId", "Age")

@@ -3,9 +3,12 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from stowage.sources.csv_lines import LINE_SCHEMA, ingest, quarantine, reconcile
+from stowage.session import output_dir
+from stowage.sources.csv_lines import LINE_SCHEMA, quarantine, reconcile
 from stowage.sources.manifest import CSV_LINES, read_table
+from stowage.sources.sinks import write_ingested
 
 
 def _lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -13,8 +16,15 @@ def _lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def ingest_passenger_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One typed, validated passenger row per distinct passenger found in the raw export lines."""
-    return ingest(_lines(spark, data_dir))
+    """One typed, validated passenger row per distinct passenger found in the raw export lines.
+
+    Labelled passengers, unlabelled passengers and rejected lines are written to a new
+    folder of the session's output folder; the result reads the first two.
+    """
+    paths = write_ingested(_lines(spark, data_dir), output_dir(spark))
+    labelled = spark.read.parquet(paths["labelled"]).withColumn("labelled", F.lit(True))
+    unlabelled = spark.read.parquet(paths["unlabelled"]).withColumn("labelled", F.lit(False))
+    return labelled.unionByName(unlabelled, allowMissingColumns=True)
 
 
 def quarantine_bad_lines(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -40,10 +40,10 @@ from stowage.operators.profile import long_cells
 from stowage.operators.rows import drop_null_rows
 from stowage.plans.cleaning import CleanOptions, clean
 from stowage.plans.derive import deck, side
-from stowage.session import cut_lineage
+from stowage.session import cut_lineage, output_dir
 from stowage.sources.csv_lines import LINE_SCHEMA, first_valid, parsed_lines
 from stowage.sources.manifest import COLUMNS, CSV_LINES, SPEND, labelled_manifest, read_table, unlabelled_manifest
-from stowage.sources.sinks import write_predictions_csv
+from stowage.sources.sinks import new_folder, write_predictions_csv
 
 KEY = "PassengerId"
 LABEL = "Transported"
@@ -67,7 +67,7 @@ TUNING_GRID = (
 
 def _model_ready(df: DataFrame, spend_cols: list[str]) -> DataFrame:
     """Fill what the cleaning leaves missing (bills of groups with no known bill): deck median, then 0."""
-    out = fill_from_key_stat(df, "Deck", spend_cols, "median")
+    out = fill_from_key_stat(df, "Deck", spend_cols, "median", few_keys=True)
     return fill_constants(out, {c: 0.0 for c in spend_cols})
 
 
@@ -156,16 +156,20 @@ def _predict_frame(model, test_x: DataFrame, features: list[str]) -> DataFrame:
     return scored.select(KEY, (F.col("prediction") == 1.0).alias(LABEL))
 
 
+def _written(predictions: DataFrame, out_path: str | None) -> DataFrame:
+    """Predictions, computed once and written as CSV to ``out_path`` or a new folder of the session's output folder."""
+    predictions = cut_lineage(predictions)
+    write_predictions_csv(predictions, out_path or new_folder(output_dir(predictions.sparkSession), "predictions"))
+    return predictions
+
+
 def train_forest_predict(spark: SparkSession, data_dir: str, num_trees: int = DEFAULT_TREES,
                          out_path: str | None = None) -> DataFrame:
     """Fit an entropy forest (depth 9, square-root feature share) and predict every unlabelled passenger."""
     train_x, test_x, features = forest_tables(spark, data_dir)
     data = training_input(assemble(train_x, features, LABEL, keep=[KEY]))
     model = forest(num_trees).fit(data)
-    predictions = _predict_frame(model, test_x, features)
-    if out_path:
-        write_predictions_csv(predictions, out_path)
-    return predictions
+    return _written(_predict_frame(model, test_x, features), out_path)
 
 
 def train_boosting_predict(spark: SparkSession, data_dir: str, max_iter: int = 120,
@@ -174,10 +178,7 @@ def train_boosting_predict(spark: SparkSession, data_dir: str, max_iter: int = 1
     train_x, test_x, features, categorical = boosting_tables(spark, data_dir)
     data = training_input(assemble(train_x, features, LABEL, keep=[KEY], categorical=categorical))
     model = boosting(max_iter=max_iter).fit(data)
-    predictions = _predict_frame(model, test_x, features)
-    if out_path:
-        write_predictions_csv(predictions, out_path)
-    return predictions
+    return _written(_predict_frame(model, test_x, features), out_path)
 
 
 def predict_from_exports(spark: SparkSession, data_dir: str, max_iter: int = 120,
@@ -188,10 +189,7 @@ def predict_from_exports(spark: SparkSession, data_dir: str, max_iter: int = 120
     asked = first_valid(parsed.where("NOT labelled")).drop("labelled", LABEL)
     train_x, test_x, features, categorical = booster_inputs(model_ready(known, BOOST_OPTIONS), model_ready(asked, BOOST_OPTIONS))
     data = training_input(assemble(train_x, features, LABEL, keep=[KEY], categorical=categorical))
-    predictions = cut_lineage(_predict_frame(boosting(max_iter=max_iter).fit(data), test_x, features))
-    if out_path:
-        write_predictions_csv(predictions, out_path)
-    return predictions
+    return _written(_predict_frame(boosting(max_iter=max_iter).fit(data), test_x, features), out_path)
 
 
 def feature_catalog(spark: SparkSession, data_dir: str) -> DataFrame:

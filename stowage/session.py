@@ -12,6 +12,8 @@ import tempfile
 
 from pyspark.sql import DataFrame, SparkSession
 
+OUTPUT_SETTING = "spark.stowage.output.dir"
+
 
 def local_session(cores: int = 8, shuffle_partitions: int = 8, app: str = "stowage") -> SparkSession:
     """A local session tuned for small data: few shuffle partitions, AQE on, UI off."""
@@ -56,6 +58,11 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     return sc.getCheckpointDir()
 
 
+def output_dir(spark: SparkSession) -> str:
+    """Folder under which jobs write their results: ``spark.stowage.output.dir``, or else the checkpoint folder."""
+    return spark.conf.get(OUTPUT_SETTING, None) or ensure_checkpoint_dir(spark)
+
+
 def cut_lineage(df: DataFrame) -> DataFrame:
     """Materialize ``df`` into the session's checkpoint folder and return a DataFrame reading it.
 

@@ -160,6 +160,9 @@ def first_valid(parsed: DataFrame) -> DataFrame:
 
 def quarantine(lines: DataFrame) -> DataFrame:
     """Every rejected data line (repeats included) with the first failed check."""
-    return parsed_lines(lines).where(F.col("reason").isNotNull()).select(
-        "line_id", "source_file", "line_no", "reason"
-    )
+    return rejected(parsed_lines(lines))
+
+
+def rejected(parsed: DataFrame) -> DataFrame:
+    """The rejected ones of parsed lines."""
+    return parsed.where(F.col("reason").isNotNull()).select("line_id", "source_file", "line_no", "reason")

@@ -153,15 +153,14 @@ def manifest_csv(
 
 
 def write_manifest_csv(df: DataFrame, path: str) -> None:
-    """Write a manifest as headed CSV, booleans as ``True``/``False``, missing as an empty field."""
+    """Write a manifest to a new path as headed CSV, booleans as ``True``/``False``, missing as an empty field."""
     out = df.select(*[
         F.when(F.col(f.name), F.lit("True")).when(~F.col(f.name), F.lit("False")).alias(f.name)
         if isinstance(f.dataType, T.BooleanType) else F.col(f.name)
         for f in df.schema.fields
     ])
     (
-        out.write.mode("overwrite")
-        .option("header", True)
+        out.write.option("header", True)
         .option("quote", '"')
         .option("escape", '"')
         .option("ignoreLeadingWhiteSpace", False)

@@ -1,24 +1,31 @@
 """Writers: tables, prediction files and the ingestion outputs.
 
-Every writer replaces its target as a whole (``mode("overwrite")``), so a job
-that is stopped and run again produces the same files and never duplicates
-rows. Spark's commit protocol makes the new files visible only when the job
-commits.
+No writer replaces or extends what is there: a path that exists is an error, and
+jobs write each run to a folder of its own (``new_folder``). So a job that is
+stopped and run again never duplicates rows, and no earlier result is lost.
 """
 
 from __future__ import annotations
 
 import os
+import uuid
+from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stowage.sources.csv_lines import ingest, quarantine
+from stowage.session import cut_lineage
+from stowage.sources.csv_lines import first_valid, parsed_lines, rejected
+
+
+def new_folder(parent: str, name: str) -> str:
+    """A path under ``parent`` that no other run uses; the names of one job sort by time."""
+    return os.path.join(parent, f"{name}-{datetime.now(UTC):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}")
 
 
 def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
-    """Write a Parquet table, replacing what was there."""
-    writer = df.write.mode("overwrite")
+    """Write a Parquet table to a new path."""
+    writer = df.write
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
@@ -36,12 +43,17 @@ def write_predictions_csv(predictions: DataFrame, path: str, key: str = "Passeng
     )
     if single_file:
         out = out.coalesce(1)
-    out.write.mode("overwrite").option("header", True).csv(path)
+    out.write.option("header", True).csv(path)
 
 
 def write_ingested(lines: DataFrame, out_dir: str) -> dict[str, str]:
-    """Write labelled passengers, unlabelled passengers and quarantined lines under ``out_dir``."""
-    rows = ingest(lines)
+    """Write labelled passengers, unlabelled passengers and quarantined lines to a new folder in ``out_dir``.
+
+    Lines are parsed once for all three tables. Returns the path of each table.
+    """
+    parsed = cut_lineage(parsed_lines(lines))
+    rows = cut_lineage(first_valid(parsed))
+    out_dir = new_folder(out_dir, "ingested")
     paths = {
         "labelled": os.path.join(out_dir, "passengers_labelled"),
         "unlabelled": os.path.join(out_dir, "passengers_unlabelled"),
@@ -49,5 +61,5 @@ def write_ingested(lines: DataFrame, out_dir: str) -> dict[str, str]:
     }
     write_table(rows.where(F.col("labelled")).drop("labelled"), paths["labelled"])
     write_table(rows.where(~F.col("labelled")).drop("labelled", "Transported"), paths["unlabelled"])
-    write_table(quarantine(lines), paths["quarantine"])
+    write_table(rejected(parsed), paths["quarantine"])
     return paths

@@ -7,9 +7,10 @@ picked up as they land in a folder. Each micro-batch:
    lines already staged, so replaying a batch after a stop adds nothing),
 2. re-parses every source file the batch touched, from all of its staged
    lines (a file's header may have arrived in an earlier batch),
-3. overwrites exactly those files' partitions of the parsed-line table
-   (dynamic partition overwrite), so the output is a pure function of the
-   staged lines.
+3. adds the outcome to the parsed-line table as those files' newest version.
+   Readers take the newest version of each file, so the output is a pure
+   function of the staged lines. Nothing is ever deleted; older versions may be
+   removed by whoever owns the folder.
 
 ``ingested_passengers`` then reduces the parsed lines to one row per passenger
 and ``quarantined_lines`` lists the rejects, exactly as the batch ingestion
@@ -20,14 +21,14 @@ exactly-once results across restarts.
 from __future__ import annotations
 
 import os
+import time
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from stowage.sources.csv_lines import LINE_SCHEMA, parsed_lines
-from stowage.sources.manifest import COLUMNS
+from stowage.sources.csv_lines import LINE_SCHEMA, first_valid, parsed_lines, rejected
 
 STAGED = "staged_lines"
 PARSED = "parsed_lines"
@@ -49,18 +50,23 @@ def process_batch(batch: DataFrame, out_dir: str) -> None:
     spark = batch.sparkSession
     staged_path, parsed_path = _paths(out_dir)
     batch = batch.dropDuplicates(["line_id"])
-    staged = _read_if_present(spark, staged_path)
-    fresh = batch if staged is None else batch.join(staged.select("line_id"), "line_id", "left_anti")
-    fresh.write.mode("append").partitionBy("source_file").parquet(staged_path)
     touched = batch.select("source_file").distinct()
+    staged = _read_if_present(spark, staged_path)
+    if staged is not None:  # only lines of the same files can have been staged before
+        known = staged.join(touched, "source_file", "left_semi").select("line_id")
+        batch = batch.join(known, "line_id", "left_anti")
+    batch.write.mode("append").partitionBy("source_file").parquet(staged_path)
     lines = spark.read.parquet(staged_path).join(touched, "source_file", "left_semi")
     parsed = parsed_lines(lines.select(*LINE_SCHEMA.fieldNames()))
-    (
-        parsed.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("source_file")
-        .parquet(parsed_path)
-    )
+    version = F.lit(f"v{time.time_ns():020d}")
+    parsed.withColumn("version", version).write.mode("append").partitionBy("source_file", "version").parquet(parsed_path)
+
+
+def _parsed(spark: SparkSession, out_dir: str) -> DataFrame:
+    """Parsed lines in the newest version of each file."""
+    parsed = spark.read.parquet(_paths(out_dir)[1])
+    newest = parsed.groupBy("source_file").agg(F.max("version").alias("version"))
+    return parsed.join(newest, ["source_file", "version"], "left_semi").drop("version")
 
 
 def start_ingestion(spark: SparkSession, lines_dir: str, out_dir: str, checkpoint_location: str,
@@ -76,12 +82,9 @@ def start_ingestion(spark: SparkSession, lines_dir: str, out_dir: str, checkpoin
 
 def ingested_passengers(spark: SparkSession, out_dir: str) -> DataFrame:
     """One typed row per passenger from the parsed lines (earliest valid line wins)."""
-    parsed = spark.read.parquet(_paths(out_dir)[1]).where(F.col("reason").isNull())
-    row = F.struct(*[F.col(c) for c in COLUMNS], F.col("labelled"))
-    return parsed.groupBy("PassengerId").agg(F.min_by(row, F.col("line_id")).alias("_r")).select("_r.*")
+    return first_valid(_parsed(spark, out_dir))
 
 
 def quarantined_lines(spark: SparkSession, out_dir: str) -> DataFrame:
     """Rejected lines with their reason."""
-    parsed = spark.read.parquet(_paths(out_dir)[1])
-    return parsed.where(F.col("reason").isNotNull()).select("line_id", "source_file", "line_no", "reason")
+    return rejected(_parsed(spark, out_dir))
