@@ -12,6 +12,7 @@ import duckdb
 import pytest
 
 from stowage.plans import modelling
+from stowage.session import OUTPUT_SETTING
 from stowage.sources.manifest import table_path
 
 
@@ -58,8 +59,16 @@ def test_forest_predicts_every_unlabelled_passenger_and_writes_csv(spark, sf001)
     assert {v for _, v in written} <= {"True", "False"}
 
 
-def test_boosting_predicts_every_unlabelled_passenger(spark, sf001):
-    pred = modelling.train_boosting_predict(spark, sf001).collect()
+def test_boosting_predicts_every_unlabelled_passenger_and_writes_csv(spark, sf001):
+    out = tempfile.mkdtemp(prefix="stowage-out-")
+    spark.conf.set(OUTPUT_SETTING, out)
+    try:
+        pred = modelling.train_boosting_predict(spark, sf001).collect()
+    finally:
+        spark.conf.unset(OUTPUT_SETTING)
+    (folder,) = glob.glob(os.path.join(out, "predictions-*"))
+    written = spark.read.option("header", True).csv(folder).collect()
+    assert sorted(map(tuple, written)) == sorted((r.PassengerId, str(r.Transported)) for r in pred)
     assert {r.PassengerId for r in pred} == _keys(sf001, "passengers_test")
     assert all(r.Transported is not None for r in pred)
 
