@@ -91,7 +91,7 @@ def _strict(text: str, kind: str) -> Column:
 def _features(text: str, span: Column) -> dict[str, Column]:
     value, digits = span["value"], _digits(span["value"])
     start = span["start"]
-    before = F.substring(F.col(text), F.greatest(start - 15, F.lit(0)) + 1, F.least(start, F.lit(16)))
+    before = F.substring(F.col(text), F.greatest(start - 15, F.lit(0)) + 1, F.least(start, F.lit(15)))
     after = F.substring(F.col(text), span["end"] + 1, F.lit(1))
     return {
         "digits": F.length(digits), "signs": F.length(F.regexp_replace(value, "[0-9A-Za-z]", "")),

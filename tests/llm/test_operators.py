@@ -267,6 +267,14 @@ def test_personal_data(spark, docs, nothing):
     assert pii.find_personal_data(nothing, pii.fit(nothing)).count() == 0
 
 
+def test_words_before_a_number_are_seen_anywhere_in_a_text(spark):
+    """The numbers are made up for this test."""
+    texts = ["call 555-123-4567", "a longer text first, then call 555-123-4567", "a longer text first, then x555-123-4567"]
+    table = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = pii.with_spans(table).select("doc_id", F.inline("candidates")).collect()
+    assert {r.doc_id: (r.asks_call, r.in_word) for r in found} == {0: (1, 0), 1: (1, 0), 2: (0, 1)}
+
+
 def test_pipeline_stages_return_documents(spark, docs):
     import corpus_pipeline
 
