@@ -2,11 +2,12 @@
 
 Strict patterns with a check of the value find the base spans. Two broad patterns then
 propose more, which may overlap each other and the base spans: any longer run of digits
-and separators, and anything that could be a written-out address. Trees learn from which
-candidates hold a base span, given the candidate's format and the words around it, and
-the threshold is the lowest at which nearly all accepted candidates of documents kept
-aside hold one. The trees are turned into one expression, so documents are scored where
-they are read.
+and separators, and anything that could be a written-out address. Trees learn which
+candidates are personal data, given the candidate's format and the words around it. Their
+examples are the base spans, as they stand and in spellings that the strict formats miss,
+such as a phone number without its plus sign. The threshold is the lowest at which nearly
+all accepted candidates of documents kept aside are personal data. The trees are turned
+into one expression, so documents are scored where they are read.
 """
 
 from __future__ import annotations
@@ -23,7 +24,7 @@ KINDS = ["email", "ip", "card", "phone"]
 #: Documents that the trees learn from, at most.
 MAX_TRAINING_DOCS = 5_000
 TREES = 8
-#: Share of accepted candidates that must hold a base span.
+#: Share of accepted candidates outside base spans that must be personal data.
 PRECISION = 0.99
 
 #: The base formats. Each group is possessive where the next character cannot belong to it, so no text takes
@@ -41,6 +42,20 @@ _CUES = {
     "asks_call": r"(?i)(?:phone|call|tel|mobile|fax)\W*$", "asks_card": r"(?i)(?:card|visa|account)\W*$",
     "asks_mail": r"(?i)(?:mail|contact|write)\W*$", "in_word": r"[\p{L}0-9_]$",
 }
+#: Other spellings of base spans, each a list of replacements.
+_AREA_CODE_FIRST = (r"^\+[0-9]{1,3}[\x20.-]+(?=[(0-9])|^\+", "")
+RESPELLED = {
+    "phone": [
+        [(r"^\+", "")], [_AREA_CODE_FIRST],
+        *([_AREA_CODE_FIRST, (r"[^0-9]+", sign), (r"^[^0-9]", "")] for sign in ("-", ".", " ")),
+    ],
+    "email": [
+        [("@", " (at) "), (r"\.(?=[^@()]*$)", " (dot) ")], [("@", "(at)"), (r"\.(?=[^@()]*$)", "(dot)")],
+        [("@", " [at] "), (r"\.(?=[^@\[\]]*$)", " [dot] ")], [("@", " @ ")],
+    ],
+}
+#: Characters kept before and after a respelled span.
+_AROUND = 20
 _OPEN, _CLOSE = "\x01", "\x02"
 _SPAN = "struct<start:int,end:int,value:string>"
 
@@ -150,20 +165,63 @@ class CandidateJudge:
         return F.lit(False) if self.model is None else self.score(candidate) >= self.threshold
 
 
+def _respelled(text_col: str) -> Column:
+    """Each base span in one of its other spellings: (text, begins, stops), the text being only what is around it."""
+    text = F.col(text_col)
+
+    def spelled(value: Column, kind: str) -> Column:
+        forms = []
+        for steps in RESPELLED[kind]:
+            form = value
+            for pattern, replacement in steps:
+                form = F.regexp_replace(form, pattern, replacement)
+            forms.append(form)
+        return F.element_at(F.array(*forms), (F.pmod(F.xxhash64(value), F.lit(len(forms))) + 1).cast("int"))
+
+    def placed(span: Column) -> Column:
+        start, end = span["start"], span["end"]
+        value = F.substring(text, start + 1, end - start)
+        value = F.when(span["kind"] == "phone", spelled(value, "phone")).otherwise(spelled(value, "email"))
+        before = F.substring(text, F.greatest(start - _AROUND, F.lit(0)) + 1, F.least(start, F.lit(_AROUND)))
+        return F.struct(
+            F.concat(before, value, F.substring(text, end + 1, F.lit(_AROUND))).alias("text"),
+            F.length(before).alias("begins"), (F.length(before) + F.length(value)).alias("stops"),
+        )
+
+    return F.transform(F.filter("base", lambda s: s["kind"].isin(*RESPELLED)), placed)
+
+
+def examples(docs: DataFrame, text_col: str = "text") -> DataFrame:
+    """Candidates of which it is known whether they are personal data (``label``), one per row with their features.
+
+    Those that hold a base span are, and so are base spans in other spellings. Other
+    candidates are not, but some may be and are left out: numbers after a word that
+    announces one, and addresses that spell out their at sign.
+    """
+    announced = lambda c: c["asks_call"] + c["asks_card"] + c["asks_mail"] > 0
+    unclear = lambda c: announced(c) | ((c["letters"] > 0) & (c["at"] == 0))
+    known = F.filter("candidates", lambda c: c["holds_base"] | ~unclear(c))
+    rows = cut_lineage(with_spans(docs, text_col).select(known.alias("known"), _respelled(text_col).alias("respelled")))
+    there = F.filter(
+        "candidates", lambda c: ~c["holds_base"] & (c["start"] < F.col("stops")) & (c["end"] > F.col("begins"))
+    )
+    respelled = with_spans(rows.select(F.inline("respelled"))).select(F.inline(there)).withColumn("label", F.lit(1.0))
+    return rows.select(F.inline("known")).withColumn("label", F.col("holds_base").cast("double")).union(respelled)
+
+
 def fit(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> CandidateJudge:
     """Learn from at most ``MAX_TRAINING_DOCS`` documents, chosen by a hash of their id.
 
-    Half of them train the trees and half set the threshold. If all candidates are
-    alike, or no threshold is precise enough, no candidate is accepted.
+    Half of them train the trees and half set the threshold, on candidates outside base
+    spans. If all candidates are alike, or no threshold is precise enough, no candidate
+    is accepted.
     """
     chosen = docs.select(id_col).dropna().distinct().orderBy(F.xxhash64(id_col), id_col).limit(MAX_TRAINING_DOCS)
     # Stored first: otherwise the search for candidates would be pushed below the join, and run over all documents.
     sample = cut_lineage(docs.select(id_col, text_col).join(F.broadcast(chosen), id_col))
-    rows = with_spans(sample, text_col)
-    found = cut_lineage(rows.select(F.pmod(F.hash(id_col), F.lit(2)).alias("part"), F.inline("candidates")))
-    names = [c for c in found.columns if c not in ("part", "kind", "start", "end", "holds_base")]
-    label = F.col("holds_base").cast("double")
-    training = found.where("part = 0").withColumn("label", label)
+    part = F.pmod(F.hash(id_col), F.lit(2))
+    training = cut_lineage(examples(sample.where(part == 0), text_col))
+    names = [c for c in training.columns if c not in ("kind", "start", "end", "holds_base", "label")]
     if training.select("label").distinct().count() < 2:
         return CandidateJudge(names)
     vectors = VectorAssembler(inputCols=names, outputCol="features").transform(training)
@@ -171,7 +229,7 @@ def fit(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> Cand
     judge = CandidateJudge(names, model)
     score = judge.score(F.struct(*names))
     steps = [k / 20 for k in range(4, 20)]
-    held = found.where("part = 1").select(score.alias("score"), label.alias("label"))
+    held = examples(sample.where(part == 1), text_col).where(~F.col("holds_base")).select(score.alias("score"), "label")
     precision = held.agg(*(F.avg(F.when(F.col("score") >= s, F.col("label"))).alias(f"p{k}") for k, s in enumerate(steps))).first()
     judge.threshold = next((s for s, p in zip(steps, precision) if p is not None and p >= PRECISION), float("inf"))
     return judge

@@ -275,6 +275,25 @@ def test_words_before_a_number_are_seen_anywhere_in_a_text(spark):
     assert {r.doc_id: (r.asks_call, r.in_word) for r in found} == {0: (1, 0), 1: (1, 0), 2: (0, 1)}
 
 
+def test_personal_data_in_other_spellings(spark):
+    """The names, addresses and numbers are made up for this test."""
+    rng = random.Random(4)
+    digits = lambda n: "".join(rng.choices("123456789", k=n))
+    made = []
+    for _ in range(400):
+        made.append(f"Some words, then call +1 ({digits(3)}) 555-{digits(4)} or write to b{digits(2)}@mail{digits(1)}.example.com today")
+        made.append(f"The order {digits(16)} of 20{digits(2)}-0{digits(1)}-1{digits(1)} has the key a{digits(9)}f and came at last")
+    judge = pii.fit(spark.createDataFrame(list(enumerate(made)), "doc_id long, text string"))
+    found = {
+        "If in doubt please call 555-123-4567 now": "If in doubt please call [PHONE] now",
+        "Or send it to name (at) site (dot) com now": "Or send it to [EMAIL] now",
+        "The order 1234567812345678 of 2024-05-17 is here": "The order 1234567812345678 of 2024-05-17 is here",
+    }
+    table = spark.createDataFrame(list(enumerate(found)), "doc_id long, text string")
+    got = pii.find_personal_data(table, judge).select("doc_id", pii.redacted("text").alias("text")).collect()
+    assert {r.doc_id: r.text for r in got} == dict(enumerate(found.values()))
+
+
 def test_pipeline_stages_return_documents(spark, docs):
     import corpus_pipeline
 
