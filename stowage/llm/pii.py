@@ -210,17 +210,16 @@ def examples(docs: DataFrame, text_col: str = "text") -> DataFrame:
 
 
 def fit(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> CandidateJudge:
-    """Learn from at most ``MAX_TRAINING_DOCS`` documents, chosen by a hash of their id.
+    """Learn from half of the documents, at most ``MAX_TRAINING_DOCS``, chosen by a hash of their id.
 
-    Half of them train the trees and half set the threshold, on candidates outside base
-    spans. If all candidates are alike, or no threshold is precise enough, no candidate
-    is accepted.
+    All other documents set the threshold, on candidates outside base spans. If all
+    candidates are alike, or no threshold is precise enough, no candidate is accepted.
     """
-    chosen = docs.select(id_col).dropna().distinct().orderBy(F.xxhash64(id_col), id_col).limit(MAX_TRAINING_DOCS)
+    half = docs.select(id_col).dropna().where(F.pmod(F.hash(id_col), F.lit(2)) == 0).distinct()
+    chosen = cut_lineage(half.orderBy(F.xxhash64(id_col), id_col).limit(MAX_TRAINING_DOCS))
     # Stored first: otherwise the search for candidates would be pushed below the join, and run over all documents.
     sample = cut_lineage(docs.select(id_col, text_col).join(F.broadcast(chosen), id_col))
-    part = F.pmod(F.hash(id_col), F.lit(2))
-    training = cut_lineage(examples(sample.where(part == 0), text_col))
+    training = cut_lineage(examples(sample, text_col))
     names = [c for c in training.columns if c not in ("kind", "start", "end", "holds_base", "label")]
     if training.select("label").distinct().count() < 2:
         return CandidateJudge(names)
@@ -229,7 +228,8 @@ def fit(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> Cand
     judge = CandidateJudge(names, model)
     score = judge.score(F.struct(*names))
     steps = [k / 20 for k in range(4, 20)]
-    held = examples(sample.where(part == 1), text_col).where(~F.col("holds_base")).select(score.alias("score"), "label")
+    others = docs.join(F.broadcast(chosen), id_col, "left_anti")
+    held = examples(others, text_col).where(~F.col("holds_base")).select(score.alias("score"), "label")
     precision = held.agg(*(F.avg(F.when(F.col("score") >= s, F.col("label"))).alias(f"p{k}") for k, s in enumerate(steps))).first()
     judge.threshold = next((s for s, p in zip(steps, precision) if p is not None and p >= PRECISION), float("inf"))
     return judge

@@ -294,6 +294,21 @@ def test_personal_data_in_other_spellings(spark):
     assert {r.doc_id: r.text for r in got} == dict(enumerate(found.values()))
 
 
+def test_all_documents_outside_the_sample_set_the_threshold(spark, monkeypatch):
+    """The addresses and numbers are made up for this test."""
+    rng = random.Random(6)
+    digits = lambda n: "".join(rng.choices("123456789", k=n))
+    made = [(i, f"then +1 ({digits(3)}) 555-{digits(4)} and the order {digits(16)} too") for i in range(300)]
+    table = spark.createDataFrame(made, "doc_id long, text string")
+    monkeypatch.setattr(pii, "MAX_TRAINING_DOCS", 60)
+    seen = []
+    examples = pii.examples
+    monkeypatch.setattr(pii, "examples", lambda docs, *a: seen.append({r[0] for r in docs.select("doc_id").collect()}) or examples(docs, *a))
+    assert pii.fit(table).threshold < 1
+    learned, held = seen
+    assert len(learned) == 60 and held == set(range(300)) - learned
+
+
 def test_pipeline_stages_return_documents(spark, docs):
     import corpus_pipeline
 
