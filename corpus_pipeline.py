@@ -22,16 +22,29 @@ def known_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataF
     return docs.where(language_id.language_of(docs, model)["lang_pred"] != language_id.UNDETERMINED)
 
 
+def _with_row_key(docs: DataFrame) -> DataFrame:
+    """One row for each doc_id and text, with both as ``row_key``; keys sort by doc_id, missing ones last.
+
+    An id may repeat or be missing, so it can't stand for a row by itself. Of rows that
+    differ in other columns only, the smallest stays.
+    """
+    key = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", F.sha2("text", 256).alias("text_sha256"))
+    rows = docs.groupBy(key.alias("row_key")).agg(F.min(F.struct(*docs.columns)).alias("row"))
+    return rows.select("row_key", "row.*")
+
+
 def without_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Of equal texts keep the document with the smallest id."""
-    stays = exact_dedup.exact_duplicates(docs).where("kept").select("doc_id").distinct()
-    return docs.join(stays, "doc_id", "left_semi").select(docs.columns)
+    """Of equal texts keep one row, that with the smallest id; a row without an id stays only if no equal text has one."""
+    rows = _with_row_key(docs)
+    stays = exact_dedup.exact_duplicates(rows, "row_key").where("kept").select("row_key")
+    return rows.join(stays, "row_key", "left_semi").select(docs.columns)
 
 
 def without_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Of each group of near duplicates keep the document with the smallest id."""
-    stays = simhash.near_duplicates(docs).where("doc_id = component_id").select("doc_id").distinct()
-    return docs.join(stays, "doc_id", "left_semi").select(docs.columns)
+    """Of each group of near duplicates keep one row, chosen as among equal texts."""
+    rows = _with_row_key(docs)
+    stays = simhash.near_duplicates(rows, id_col="row_key").where("row_key = component_id").select("row_key")
+    return rows.join(stays, "row_key", "left_semi").select(docs.columns)
 
 
 def without_personal_data(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -99,11 +99,13 @@ def near_duplicates(
     has no id. Repeated rows are returned alike; an empty table gives no rows.
     """
     marked = cut_lineage(fingerprints(docs, size, id_col, text_col))
-    nodes = marked.groupBy("fingerprint").agg(F.min(id_col).alias("node"))
-    reached = smallest_reachable(cut_lineage(links_within_two_bits(nodes.where("node IS NOT NULL"))))
-    classes = nodes.join(reached, "node", "left").select(
-        "fingerprint", F.coalesce("smallest", "node").alias("component_id")
-    )
+    # Fingerprints are linked, not ids: an id may be missing, or stand for several texts.
+    prints = marked.groupBy("fingerprint").agg(F.min(id_col).alias("first_id"))
+    nodes = prints.select(F.col("fingerprint").alias("node"), "fingerprint")
+    reached = smallest_reachable(cut_lineage(links_within_two_bits(nodes))).withColumnRenamed("node", "fingerprint")
+    linked = prints.join(reached, "fingerprint", "left").withColumn("smallest", F.coalesce("smallest", "fingerprint"))
+    lowest = linked.groupBy("smallest").agg(F.min("first_id").alias("component_id"))
+    classes = attach(linked, lowest, "smallest", "inner").select("fingerprint", "component_id")
     return attach(marked, classes, "fingerprint", "inner").select(
         id_col, F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id"
     )

@@ -309,6 +309,22 @@ def test_all_documents_outside_the_sample_set_the_threshold(spark, monkeypatch):
     assert len(learned) == 60 and held == set(range(300)) - learned
 
 
+@pytest.mark.parametrize("stage", ["without_copies", "without_near_copies"])
+def test_dedup_with_repeated_and_missing_ids(spark, stage):
+    import corpus_pipeline
+
+    rng = random.Random(8)
+    a, b, c, d, e = (" ".join("".join(rng.choices("abdeilmnorstu", k=5)) for _ in range(40)) for _ in range(5))
+    made = [(1, a, "s"), (1, a, "s"), (1, a, "t"), (1, a.replace(" ", "  "), "s")]  # one text, sent four times
+    made += [(2, a, "s"), (2, b, "s")]  # an id with a copy and a text of its own
+    made += [(None, c, "s"), (None, c, "s"), (None, c.replace(" ", "\n"), "s"), (None, d, "s"), (3, d, "s"), (None, None, "s"), (4, e, "s")]
+    table = spark.createDataFrame(made, "doc_id long, text string, source string").repartition(4)
+    got = getattr(corpus_pipeline, stage)(spark, table, "").collect()
+    plain = lambda text: " ".join((text or "").split())
+    want = [(1, a), (2, b), (None, c), (3, d), (None, ""), (4, e)]
+    assert collections.Counter((r.doc_id, plain(r.text)) for r in got) == collections.Counter(want)
+
+
 def test_pipeline_stages_return_documents(spark, docs):
     import corpus_pipeline
 
