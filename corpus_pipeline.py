@@ -17,8 +17,14 @@ from stowage.session import ensure_checkpoint_dir
 
 
 def known_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep documents whose language can be told; texts without a letter go."""
+    """Keep documents whose language can be told; texts without a letter go.
+
+    Languages are learned from the labelled documents. If none has a label, no language
+    can be told, and all texts with a letter stay.
+    """
     model = language_id.fit(docs)
+    if not model.languages:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
     return docs.where(language_id.language_of(docs, model)["lang_pred"] != language_id.UNDETERMINED)
 
 

@@ -325,6 +325,14 @@ def test_dedup_with_repeated_and_missing_ids(spark, stage):
     assert collections.Counter((r.doc_id, plain(r.text)) for r in got) == collections.Counter(want)
 
 
+def test_texts_without_any_language_label_stay(spark):
+    import corpus_pipeline
+
+    made = [(1, "some words", None), (2, "日本語", None), (3, "1 2 3", None), (4, None, None)]
+    table = spark.createDataFrame(made, "doc_id long, text string, lang string")
+    assert {r.doc_id for r in corpus_pipeline.known_language(spark, table, "").collect()} == {1, 2}
+
+
 def test_pipeline_stages_return_documents(spark, docs):
     import corpus_pipeline
 
