@@ -2,8 +2,9 @@
 
 A known word counts with its log frequency in each language. An unseen word counts with
 the mean log frequency of its known letter groups of four, or else of three, two or one.
-The model holds only words and groups with a given share of a language's total, so its
-size is bounded by the number of languages, not by the corpus it was counted from.
+The model holds only words and groups with a given share of some language's total, with
+their counts in all languages, so its size is bounded by the number of languages, not by
+the corpus it was counted from. A word that is rarer everywhere counts as unseen.
 """
 
 from __future__ import annotations
@@ -21,7 +22,7 @@ from pyspark.sql import functions as F
 from stowage.llm.common import count_in_tasks, text_of, workers_find_package
 from stowage.session import cut_lineage
 
-#: Least share of a language's words, or of its letter groups of one length, that the model keeps.
+#: The model keeps what has this share of the words, or of the letter groups of one length, in any language.
 MIN_SHARE = 1e-5
 LONGEST_GROUP = 4
 UNDETERMINED = "und"
@@ -141,7 +142,8 @@ def fit(labelled: DataFrame, text_col: str = "text", lang_col: str = "lang") ->
     ).groupBy("lang", "item", "kind").agg(F.sum("n").alias("n"))
     items = cut_lineage(words.select("lang", "item", F.lit(0).alias("kind"), "n").union(groups))
     totals = items.groupBy("lang", "kind").agg(F.sum("n").alias("total"))
-    kept = items.join(F.broadcast(totals), ["lang", "kind"]).where(F.col("n") >= MIN_SHARE * F.col("total"))
+    common = items.join(F.broadcast(totals), ["lang", "kind"]).where(F.col("n") >= MIN_SHARE * F.col("total"))
+    kept = items.join(common.select("item", "kind").distinct(), ["item", "kind"], "left_semi")
     return LanguageModel(
         {(r["lang"], r["kind"]): r["total"] for r in totals.collect()},
         [tuple(r) for r in kept.select("lang", "item", "kind", "n").collect()],

@@ -191,6 +191,13 @@ def test_language(spark, docs, nothing):
     assert {r[0] for r in docs.select(language_id.language_of(docs, untrained)["lang_pred"]).collect()} == {"und"}
 
 
+def test_word_common_in_one_language_keeps_its_counts_in_all(spark, monkeypatch):
+    monkeypatch.setattr(language_id, "MIN_SHARE", 0.01)
+    made = [("ka ri ka ri", "aa"), ("ka " + "ung " * 199 + "er " * 200, "bb")]
+    model = language_id.fit(spark.createDataFrame(made, "text string, lang string"))
+    assert model.known[model.words["ka"]].tolist() == pytest.approx([math.log(2 / 4), math.log(1 / 400)])
+
+
 def test_scores(docs, rows, nothing):
     path = tokenizer_file(lm_scoring.PIECE_FILE)
     tokens = {i: [w.decode() for w in (t or "").encode().lower().split()] + [None] for i, t in rows}
