@@ -7,6 +7,7 @@ and read again as the next stage's documents, so a lost machine costs one stage
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -28,39 +29,56 @@ def known_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataF
     return docs.where(language_id.language_of(docs, model)["lang_pred"] != language_id.UNDETERMINED)
 
 
-def _with_row_key(docs: DataFrame) -> DataFrame:
-    """One row for each doc_id and text, with both as ``row_key``; keys sort by doc_id, missing ones last.
+def _keep_one(docs: DataFrame, choose: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """The rows that ``choose`` picks from (row_key, text) by their keys, each key once.
 
-    An id may repeat or be missing, so it can't stand for a row by itself. Of rows that
-    differ in other columns only, the smallest stays.
+    An id may repeat or be missing, so the key is the id with the text's hash; keys sort by
+    id, missing ones last. Of rows that differ in other columns only, the one whose other
+    columns read first as text stays. Whole rows are shuffled once, and the choice is made
+    on keys that tasks derive where they read the texts.
     """
-    key = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", F.sha2("text", 256).alias("text_sha256"))
-    rows = docs.groupBy(key.alias("row_key")).agg(F.min(F.struct(*docs.columns)).alias("row"))
-    return rows.select("row_key", "row.*")
+    unnamed = F.when(F.col("doc_id").isNull(), True)  # missing if there is an id, which sorts first
+    key = F.struct(unnamed.alias("unnamed"), "doc_id", F.sha2("text", 256).alias("text_sha256"))
+    keyed = docs.select(key.alias("row_key"), "text", F.struct("*").alias("row"))
+    once = keyed.groupBy("row_key").agg(F.min_by("row", F.col("row").dropFields("text").cast("string")).alias("row"))
+    return once.join(choose(keyed.select("row_key", "text")), "row_key", "left_semi").select("row.*")
 
 
 def without_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Of equal texts keep one row, that with the smallest id; a row without an id stays only if no equal text has one."""
-    rows = _with_row_key(docs)
-    stays = exact_dedup.exact_duplicates(rows, "row_key").where("kept").select("row_key")
-    return rows.join(stays, "row_key", "left_semi").select(docs.columns)
+    """Of equal texts keep one row, that with the smallest id; a row without an id stays only if no equal text has one.
+
+    Missing texts are equal to empty ones. All columns are returned as they are; an empty table stays empty.
+    """
+    return _keep_one(docs, lambda rows: exact_dedup.exact_duplicates(rows, "row_key").where("kept").select("row_key"))
 
 
 def without_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Of each group of near duplicates keep one row, chosen as among equal texts."""
-    rows = _with_row_key(docs)
-    stays = simhash.near_duplicates(rows, id_col="row_key").where("row_key = component_id").select("row_key")
-    return rows.join(stays, "row_key", "left_semi").select(docs.columns)
+
+    def choose(rows: DataFrame) -> DataFrame:
+        return simhash.near_duplicates(rows, id_col="row_key").where("row_key = component_id").select("row_key")
+
+    return _keep_one(docs, choose)
 
 
 def without_personal_data(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Replace personal data in the texts by its kind."""
-    found = pii.find_personal_data(docs, pii.fit(docs)).withColumn("text", pii.redacted("text"))
-    return found.withColumn("n_chars", F.length("text").cast("long")).select(docs.columns)
+    """Replace personal data in the texts by its kind, and count their characters anew.
+
+    Missing texts stay missing, repeated rows are treated alike, and all other columns are
+    returned as they are. An empty table stays empty.
+    """
+    rows = docs.select("text", F.struct("*").alias("row"))
+    clean = pii.find_personal_data(rows, pii.fit(docs)).select("row", pii.redacted("text").alias("text"))
+    changed = {"text": F.col("text"), "n_chars": F.length("text").cast("long").alias("n_chars")}
+    return clean.select(*(changed.get(c, F.col("row")[c].alias(c)) for c in docs.columns))
 
 
 def packed(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Tokenize the documents and give each piece its place in a training sequence."""
+    """Tokenize the documents and give each piece its place in a training sequence.
+
+    A missing text is one end token, and repeated rows are packed as often as they occur. An
+    empty table gives no pieces.
+    """
     return packing.pack_documents(docs)
 
 
