@@ -240,7 +240,8 @@ def find_personal_data(docs: DataFrame, judge: CandidateJudge, text_col: str = "
 
     ``spans`` are the base spans and the accepted candidates that touch none of them.
     Positions count code points and ends are exclusive. A missing text is empty and has
-    no spans.
+    no spans. Columns of ``docs`` with one of these two names are replaced, all others are
+    returned as they are. An empty table gives no rows.
     """
     place = {k: i for i, k in enumerate(KINDS)}
     added = F.transform(
@@ -252,8 +253,11 @@ def find_personal_data(docs: DataFrame, judge: CandidateJudge, text_col: str = "
         F.array_sort(F.transform(spans, lambda s: F.struct(order[s["kind"]].alias("k"), s["start"], s["end"], s["kind"].alias("kind")))),
         lambda s: F.struct(s["kind"].alias("kind"), s["start"].alias("start"), s["end"].alias("end")),
     )
-    found = with_spans(docs, text_col)
-    return found.withColumn("spans", by_kind(F.array_distinct(F.concat("base", added)))).drop("candidates")
+    found = with_spans(docs.select(text_col, F.struct("*").alias("row")), text_col)
+    return found.select(
+        *(F.col("row")[c].alias(c) for c in docs.columns if c not in ("base", "spans")),
+        "base", by_kind(F.array_distinct(F.concat("base", added))).alias("spans"),
+    )
 
 
 def redacted(text_col: str, spans: str = "spans") -> Column:

@@ -1,8 +1,10 @@
 """Quality of documents from their own text, their site and the section of the site.
 
 A classifier trained on labelled documents gives the evidence of each text. The mean
-evidence of a host, and of each path on it, then serves as a prior for its documents.
-Sites with few documents are drawn towards all documents, and paths towards their host.
+evidence of a host, and of each path on it, then serves as a prior for its documents; a
+document's own evidence is left out of its priors, so that it counts once. Sites with few
+documents are drawn towards all documents, and paths towards their host. How strongly is
+estimated at each level from how much the sites differ beyond chance.
 """
 
 from __future__ import annotations
@@ -11,7 +13,7 @@ import math
 import re
 from collections import Counter
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stowage.llm.common import attach, count_in_tasks, map_texts, text_of
@@ -21,8 +23,6 @@ from stowage.session import cut_lineage
 MAX_LABELLED = 20_000
 #: Least number of labelled documents that a feature occurs in, as a share of them.
 MIN_SHARE = 1e-3
-#: Documents that a host, or a path, needs for its own mean to weigh as much as that of the level above.
-PRIOR_DOCS = 50
 _WORD = re.compile(r"[^\W\d_]+")
 _SIGNS = re.compile(r"[^\w\s.,;:'\"()?-]")
 
@@ -101,13 +101,56 @@ def fit(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: st
     return TextClassifier(by_feature.pop("", {}), by_feature)
 
 
+def _strength(groups: DataFrame, good: str, n: str, above: Column, name: str) -> DataFrame:
+    """One row: the documents that the mean of the level above weighs as much as, by the beta distribution's moments.
+
+    It is missing, and stands for any number, if groups differ no more than chance explains.
+    """
+    off = F.pow(F.col(good) / F.col(n) - above, 2)
+    moments = groups.select((above * (1 - above)).alias("varies"), off.alias("off"), (1 / F.col(n)).alias("share")).agg(
+        F.avg("varies").alias("varies"), F.avg(F.col("off") - F.col("varies") * F.col("share")).alias("beyond")
+    )
+    found = F.when(F.col("beyond") > 0, F.greatest(F.col("varies") / F.col("beyond") - 1, F.lit(0.0)))
+    return moments.select(found.alias(name))
+
+
+def with_site_priors(seen: DataFrame) -> DataFrame:
+    """Add prior, host_prior and path_prior to documents with host, path and chance, their own probability of being good.
+
+    Each is the expected chance of the site's other documents. Groups are aggregated first
+    and joined back in parts, so a host may hold any share of all documents.
+    """
+    paths = seen.groupBy("host", "path").agg(F.count(F.lit(1)).alias("n"), F.sum("chance").alias("good"))
+    hosts = paths.groupBy("host").agg(F.sum("n").alias("host_n"), F.sum("good").alias("host_good"))
+    everywhere = hosts.agg((F.sum("host_good") / F.sum("host_n")).alias("prior"))
+    of_hosts = _strength(hosts.crossJoin(F.broadcast(everywhere)), "host_good", "host_n", F.col("prior"), "host_strength")
+    sites = paths.join(hosts, "host")
+    of_paths = _strength(sites, "good", "n", F.col("host_good") / F.col("host_n"), "path_strength")
+    facts = sites.drop("host")
+    for one_row in (everywhere, of_hosts, of_paths):
+        facts = facts.crossJoin(F.broadcast(one_row))
+
+    def expected(good: str, n: str, strength: str, above: Column) -> Column:
+        others = F.col(n) - 1 + F.col(strength)
+        return F.coalesce(F.try_divide(F.col(good) - F.col("chance") + F.col(strength) * above, others), above)
+
+    host_prior = expected("host_good", "host_n", "host_strength", F.col("prior"))
+    return (
+        attach(seen, facts, "path", "inner")
+        .withColumn("host_prior", host_prior)
+        .withColumn("path_prior", expected("good", "n", "path_strength", F.col("host_prior")))
+        .select(*seen.columns, "prior", "host_prior", "path_prior")
+    )
+
+
 def judge_documents(
     docs: DataFrame, classifier: TextClassifier, host_col: str, path_col: str, id_col: str = "doc_id", text_col: str = "text"
 ) -> DataFrame:
     """One row per document: id, text_score, host_prior, path_prior, score (each 0 to 1), kept.
 
     Missing hosts count as one host, and missing paths as one path of it. A missing text
-    is empty. An empty table gives no rows.
+    is empty. A document that is alone on its site gets the prior of all documents. An
+    empty table gives no rows.
     """
     shared = docs.sparkSession.sparkContext.broadcast(classifier)
 
@@ -117,22 +160,12 @@ def judge_documents(
     kind = docs.schema[id_col].dataType.simpleString()
     host, path = (F.coalesce(F.col(c).cast("string"), F.lit("")) for c in (host_col, path_col))
     seen = cut_lineage(map_texts(
-        docs, [F.col(id_col), host, F.concat_ws("/", host, path), text_of(text_col)], work,
-        f"`{id_col}` {kind}, host string, path string, evidence double",
+        docs, [F.col(id_col).alias("id"), host, F.concat_ws("/", host, path), text_of(text_col)], work,
+        f"id {kind}, host string, path string, evidence double",
     ))
-    chance = 1 / (1 + F.exp(-F.col("evidence")))
-    paths = seen.groupBy("host", "path").agg(F.count(F.lit(1)).alias("n"), F.sum(chance).alias("good"))
-    hosts = paths.groupBy("host").agg(F.sum("n").alias("host_n"), F.sum("good").alias("host_good"))
-    everywhere = hosts.agg((F.sum("host_good") / F.sum("host_n")).alias("prior"))
-    shrunk = lambda good, n, prior: (F.col(good) + PRIOR_DOCS * F.col(prior)) / (F.col(n) + PRIOR_DOCS)
-    priors = (
-        paths.join(hosts, "host").crossJoin(F.broadcast(everywhere))
-        .withColumn("host_prior", shrunk("host_good", "host_n", "prior"))
-        .withColumn("path_prior", shrunk("good", "n", "host_prior"))
-        .select("path", "prior", "host_prior", "path_prior")
-    )
     odds = lambda p: F.log((F.col(p) + 1e-6) / (1 - F.col(p) + 1e-6))
     score = 1 / (1 + F.exp(-(F.col("evidence") + odds("path_prior") - odds("prior"))))
-    return attach(seen, priors, "path", "inner").select(
-        id_col, chance.alias("text_score"), "host_prior", "path_prior", score.alias("score"), (score >= 0.5).alias("kept")
+    return with_site_priors(seen.withColumn("chance", 1 / (1 + F.exp(-F.col("evidence"))))).select(
+        F.col("id").alias(id_col), F.col("chance").alias("text_score"), "host_prior", "path_prior",
+        score.alias("score"), (score >= 0.5).alias("kept"),
     )

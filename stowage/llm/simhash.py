@@ -6,10 +6,10 @@ the question, so each fingerprint is mapped to a point: the number of ones in ea
 distance of two points never exceeds the number of differing bits. A grid range join finds
 the fingerprints that have another one within two steps: each is entered in its own grid
 cell and in those one step away, and two points within two steps meet in some cell.
-Only these go on to the exact check, which works on the bits themselves: two fingerprints
-within two bits share a value that is at most one bit from each, and all that share such a
-value are within two bits of each other. At most 65 fingerprints share one, so a large
-group of near copies costs as much per document as any other document.
+The fingerprints of a shared cell are then compared exactly, without listing their pairs:
+each is moved by the bit that takes it into the cell, and those that become equal are
+within two bits of each other. At most 65 fingerprints can become equal, so a full cell
+costs as much per document as any other.
 """
 
 from __future__ import annotations
@@ -67,24 +67,34 @@ def _signed(bits: int) -> int:
     return bits - (1 << 64) if bits >> 63 else bits
 
 
+def _steps(segment: int) -> tuple[Column, Column]:
+    """Moves of one segment of ``fingerprint`` by one bit, as (cell, bits that change): one more bit set, one fewer."""
+    upper, lower, either = (F.lit(_signed(x << segment)) for x in (2, 1, 3))
+    own = F.col("fingerprint").bitwiseAND(either)
+    count = F.col("point").bitwiseAND(either)
+    one = (own == upper) | (own == lower)
+    move = lambda to, *bits: F.struct(F.col("point").bitwiseXOR(to).alias("cell"), F.array(*bits).alias("bits"))
+    more = F.when(count == 0, move(lower, upper, lower)).when(one, move(either, own.bitwiseXOR(either)))
+    fewer = F.when(one, move(lower, own)).when(own == either, move(either, upper, lower))
+    return more, fewer
+
+
 def links_within_two_bits(nodes: DataFrame) -> DataFrame:
     """Links (a, b) that connect all fingerprints within two bits of each other; ``nodes``: node, fingerprint."""
+    tasks = int(nodes.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     low = F.shiftrightunsigned("fingerprint", 1)
     both = F.col("fingerprint").bitwiseAND(low).bitwiseAND(F.lit(_LOWER_BITS))
     one = F.col("fingerprint").bitwiseXOR(low).bitwiseAND(F.lit(_LOWER_BITS))
-    point = nodes.withColumn("point", F.shiftleft(both, 1).bitwiseOR(one))  # each segment's count: 00, 01 or 10
-    steps = [F.col("point")]
-    for k in range(0, 64, 2):
-        upper, lower, either = (F.lit(_signed(x << k)) for x in (2, 1, 3))
-        steps.append(F.when(F.col("point").bitwiseAND(upper) == 0, F.col("point").bitwiseXOR(lower)))  # 0 to 1, 1 to 0
-        steps.append(F.when(F.col("point").bitwiseAND(either) != 0, F.col("point").bitwiseXOR(either)))  # 1 to 2, 2 to 1
-    cells = point.select("node", "fingerprint", F.explode(F.array(*steps)).alias("cell")).where("cell IS NOT NULL")
+    point = F.shiftleft(both, 1).bitwiseOR(one)  # each segment's count: 00, 01 or 10
+    # Spread first: every fingerprint becomes one row for each of about fifty cells.
+    spread = nodes.repartition(tasks, "fingerprint").withColumn("point", point)
+    here = F.struct(F.col("point").alias("cell"), F.array(F.lit(0).cast("long")).alias("bits"))
+    moves = F.filter(F.array(here, *(m for k in range(0, 64, 2) for m in _steps(k))), lambda m: m.isNotNull())
+    cells = spread.select("node", "fingerprint", F.explode(moves).alias("move")).select("node", "fingerprint", "move.*")
     shared = cells.groupBy("cell").agg(F.min("node").alias("a"), F.max("node").alias("b")).where("a < b").select("cell")
-    near = cells.join(shared, "cell", "left_semi").select("node", "fingerprint").distinct()
-
-    flips = [F.col("fingerprint"), *(F.col("fingerprint").bitwiseXOR(F.lit(_signed(1 << k))) for k in range(64))]
-    meeting = near.select("node", F.explode(F.array(*flips)).alias("value")).groupBy("value")
-    groups = meeting.agg(F.min("node").alias("a"), F.collect_list("node").alias("nodes")).where(F.size("nodes") > 1)
+    met = cells.join(shared, "cell", "left_semi").select("cell", "node", "fingerprint", F.explode("bits").alias("bit"))
+    equal = met.groupBy("cell", F.col("fingerprint").bitwiseXOR(F.col("bit")).alias("moved"))
+    groups = equal.agg(F.min("node").alias("a"), F.collect_list("node").alias("nodes")).where(F.size("nodes") > 1)
     return groups.select("a", F.explode("nodes").alias("b")).where("a < b").distinct()
 
 

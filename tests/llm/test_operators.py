@@ -258,6 +258,38 @@ def test_quality_classifier_on_held_out_documents(spark, docs, nothing):
     assert quality_classifier.judge_documents(nothing, untrained, "source", "lang").count() == 0
 
 
+def test_site_priors_leave_out_the_document_and_follow_the_spread(spark):
+    """Against a plain restatement of the beta distribution's moments."""
+    rng = random.Random(3)
+    made = [(k, f"h{k % 7}", f"h{k % 7}/{k % 3}", min(0.99, max(0.01, rng.gauss(0.05 + 0.15 * (k % 7), 0.05)))) for k in range(200)]
+    made.append((500, "alone", "alone/0", 0.3))
+
+    def groups(at):
+        found = collections.defaultdict(list)
+        for row in made:
+            found[row[at]].append(row[3])
+        return found
+
+    def strength(found, above):
+        mean = lambda v: sum(v) / len(v)
+        varies = {g: above(g) * (1 - above(g)) for g in found}
+        beyond = mean([(mean(v) - above(g)) ** 2 - varies[g] / len(v) for g, v in found.items()])
+        return max(mean([*varies.values()]) / beyond - 1, 0) if beyond > 0 else None
+
+    hosts, paths = groups(1), groups(2)
+    prior = sum(r[3] for r in made) / len(made)
+    of_host = lambda path: sum(hosts[path.split("/")[0]]) / len(hosts[path.split("/")[0]])
+    strengths = strength(hosts, lambda _: prior), strength(paths, of_host)
+    expected = lambda v, own, s, above: above if s is None or len(v) - 1 + s == 0 else (sum(v) - own + s * above) / (len(v) - 1 + s)
+    table = spark.createDataFrame(made, "id long, host string, path string, chance double")
+    got = {r.id: r for r in quality_classifier.with_site_priors(table).collect()}
+    assert len(got) == len(made) and strengths[0] is not None
+    for i, host, path, own in made:
+        host_prior = expected(hosts[host], own, strengths[0], prior)
+        assert got[i].host_prior == pytest.approx(host_prior)
+        assert got[i].path_prior == pytest.approx(expected(paths[path], own, strengths[1], host_prior))
+
+
 def test_personal_data(spark, docs, nothing):
     """The addresses and numbers are made up for this test."""
     found = {
@@ -350,3 +382,34 @@ def test_pipeline_stages_return_documents(spark, docs):
         assert table.columns == plain.columns
     left = {r.doc_id for r in table.collect()}
     assert 0 not in left and 53 in left and 54 not in left and 56 not in left and len(left) > 40
+
+
+def test_pipeline_stages_return_any_extra_columns_unchanged(spark):
+    """The addresses are made up for this test."""
+    import corpus_pipeline
+
+    rng = random.Random(12)
+    prose = lambda: " ".join("".join(rng.choices("abdeilmnorstu", k=5)) for _ in range(40))
+    extra = ["base", "spans", "candidates", "row_key", "row", "facts"]
+    made = [(i, f"{prose()} b{i}@mail.example.com", "en", "s", 1, *[f"{c} {i}" for c in extra[:-1]], {"k": i}) for i in range(12)]
+    made.append((90, made[3][1], *made[4][2:]))
+    schema = "doc_id long, text string, lang string, source string, n_chars long, base string, spans string, candidates string, row_key string, row string, facts map<string,int>"
+    table = spark.createDataFrame(made, schema).repartition(3)
+    for _, stage in corpus_pipeline.STAGES[:-1]:
+        table = spark.createDataFrame(stage(spark, table, "").collect(), schema)
+    left = {r.doc_id: r for r in table.collect()}
+    assert sorted(left) == list(range(12))
+    for i, r in left.items():
+        assert r.text.endswith("[EMAIL]") and r.n_chars == len(r.text)
+        assert [r[c] for c in extra] == [*[f"{c} {i}" for c in extra[:-1]], {"k": i}]
+    assert corpus_pipeline.packed(spark, table, "").select("doc_id").distinct().count() == 12
+
+
+def test_pipeline_stages_on_an_empty_table(spark):
+    import corpus_pipeline
+
+    table = spark.createDataFrame([], "doc_id long, text string, lang string, source string, n_chars long")
+    for _, stage in corpus_pipeline.STAGES[:-1]:
+        result = stage(spark, table, "")
+        assert result.columns == table.columns and result.count() == 0
+    assert corpus_pipeline.packed(spark, table, "").count() == 0
