@@ -2,7 +2,7 @@
 
 Strict patterns with a check of the value find the base spans. Two broad patterns then
 propose more, which may overlap each other and the base spans: any longer run of digits
-and separators, and anything that could be a written-out address. Trees learn which
+and separators with its parts, and anything that could be a written-out address. Trees learn which
 candidates are personal data, given the candidate's format and the words around it. Their
 examples are the base spans, as they stand and in spellings that the strict formats miss,
 such as a phone number without its plus sign. The threshold is the lowest at which nearly
@@ -36,8 +36,12 @@ BASE = {
     "phone": r"\+[0-9][\x20().0-9-]+[0-9]",
 }
 #: Broad patterns for further candidates.
-NUMBERS = r"(?<![0-9])[+(]?[0-9](?:[\x20().-]{0,3}+[0-9]){6,24}+"
-ADDRESSES = r"(?<![A-Za-z0-9._%+-])[A-Za-z0-9._%+-]{1,64}+\x20?(?:@|\(at\)|\[at\])\x20?[A-Za-z0-9-]++(?:\x20?(?:\.|\(dot\)|\[dot\])\x20?[A-Za-z0-9-]++){1,8}+"
+NUMBERS = r"(?<![0-9])[+(]?[0-9](?:[\x20().-]{0,3}+[0-9]){6,}+"
+#: Parts of such a run that are proposed as well: between wider gaps, four groups of four, between any signs.
+NUMBER_PARTS = [
+    r"[+(]?[0-9](?:[\x20().-]?+[0-9]){6,}+", r"(?<![0-9])[0-9]{4}(?:[\x20-][0-9]{4}){3}(?![0-9])", r"[0-9]{7,}+",
+]
+ADDRESSES = r"(?<![A-Za-z0-9._%+-])[A-Za-z0-9._%+-]++\x20?(?:@|\(at\)|\[at\])\x20?[A-Za-z0-9-]++(?:\x20?(?:\.|\(dot\)|\[dot\])\x20?[A-Za-z0-9-]++)++"
 _CUES = {
     "asks_call": r"(?i)(?:phone|call|tel|mobile|fax)\W*$", "asks_card": r"(?i)(?:card|visa|account)\W*$",
     "asks_mail": r"(?i)(?:mail|contact|write)\W*$", "in_word": r"[\p{L}0-9_]$",
@@ -64,8 +68,8 @@ def _digits(value: Column) -> Column:
     return F.regexp_replace(value, "[^0-9]", "")
 
 
-def matches(text: str, pattern: str) -> Column:
-    """Leftmost non-overlapping matches in the column ``text``: (start, end, value), in code points.
+def matches(text: Column, pattern: str) -> Column:
+    """Leftmost non-overlapping matches in ``text``: (start, end, value), in code points.
 
     Matches are put between two control characters, which ``text`` must not have, and found by
     splitting there.
@@ -83,7 +87,18 @@ def matches(text: str, pattern: str) -> Column:
         )
 
     found = F.aggregate(parts, F.struct(F.lit(0).alias("at"), none.alias("spans")), add, lambda s: s["spans"])
-    return F.when(F.col(text).rlike(pattern), found).otherwise(none)
+    return F.when(text.rlike(pattern), found).otherwise(none)
+
+
+def _numbers(text: Column) -> Column:
+    """Runs of digits and separators, and their parts."""
+
+    def with_parts(run: Column) -> Column:
+        start = run["start"]
+        moved = lambda s: F.struct((start + s["start"]).alias("start"), (start + s["end"]).alias("end"), s["value"].alias("value"))
+        return F.concat(F.array(run), *(F.transform(matches(run["value"], part), moved) for part in NUMBER_PARTS))
+
+    return F.array_distinct(F.flatten(F.transform(matches(text, NUMBERS), with_parts)))
 
 
 def _valid(kind: str, value: Column) -> Column:
@@ -98,7 +113,7 @@ def _valid(kind: str, value: Column) -> Column:
 
 def _strict(text: str, kind: str) -> Column:
     return F.transform(
-        F.filter(matches(text, BASE[kind]), lambda s: _valid(kind, s["value"])),
+        F.filter(matches(F.col(text), BASE[kind]), lambda s: _valid(kind, s["value"])),
         lambda s: F.struct(F.lit(kind).alias("kind"), s["start"].alias("start"), s["end"].alias("end")),
     )
 
@@ -125,7 +140,7 @@ def with_spans(docs: DataFrame, text_col: str = "text") -> DataFrame:
     out = docs.withColumn(clean, F.when(has_marks, F.translate(raw, _OPEN + _CLOSE, "\x03\x03")).otherwise(raw))
     strict = [_strict(clean, kind) for kind in BASE]
     out = out.withColumn("base", F.concat(*strict))
-    out = out.withColumn("__loose", F.concat(matches(clean, NUMBERS), matches(clean, ADDRESSES)))
+    out = out.withColumn("__loose", F.concat(_numbers(F.col(clean)), matches(F.col(clean), ADDRESSES)))
 
     def described(span: Column) -> Column:
         features = _features(clean, span)

@@ -314,6 +314,19 @@ def test_words_before_a_number_are_seen_anywhere_in_a_text(spark):
     assert {r.doc_id: (r.asks_call, r.in_word) for r in found} == {0: (1, 0), 1: (1, 0), 2: (0, 1)}
 
 
+def test_candidates_cover_whole_runs_and_their_parts(spark):
+    """The addresses and numbers are made up for this test."""
+    card, number, long_name = "4111 1111 1111 1111", "5555 0000 1234 9876", "x" * 90
+    texts = [f"{card} {number}", f"id 1234567-89  5551234567", f"{long_name} (at) {'a.' * 12}com", "1" * 5000]
+    table = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = collections.defaultdict(set)
+    for r in pii.with_spans(table).select("doc_id", F.inline("candidates")).collect():
+        found[r.doc_id].add(texts[r.doc_id][r.start : r.end])
+    assert found == {
+        0: {texts[0], card, number}, 1: {texts[1][3:], "1234567-89", "5551234567", "1234567"}, 2: {texts[2]}, 3: {texts[3]}
+    }
+
+
 def test_personal_data_in_other_spellings(spark):
     """The names, addresses and numbers are made up for this test."""
     rng = random.Random(4)
