@@ -42,7 +42,8 @@ def workers_find_package(spark: SparkSession) -> None:
     spark.sparkContext.environment.setdefault("PYTHONPATH", os.path.dirname(os.path.dirname(stowage.__file__)))
 
 
-def _fields(spark: SparkSession, schema: str) -> tuple[StructType, pa.Schema]:
+def fields_of(spark: SparkSession, schema: str) -> tuple[StructType, pa.Schema]:
+    """A schema for Spark and for Arrow; workers that produce it will find this package."""
     workers_find_package(spark)
     fields = StructType.fromDDL(schema)
     return fields, to_arrow_schema(fields)
@@ -56,7 +57,7 @@ def map_texts(
     ``work`` gets one list per column, with texts as UTF-8 bytes where the column
     was cast to binary, and returns one list per field of ``schema``.
     """
-    fields, arrow = _fields(docs.sparkSession, schema)
+    fields, arrow = fields_of(docs.sparkSession, schema)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -97,7 +98,7 @@ def count_in_tasks(
             values = [*zip(*keys[i : i + 50_000]), numbers[i : i + 50_000]]
             yield pa.RecordBatch.from_arrays([pa.array(v, f.type) for v, f in zip(values, arrow)], schema=arrow)
 
-    fields, arrow = _fields(docs.sparkSession, schema)
+    fields, arrow = fields_of(docs.sparkSession, schema)
     return docs.select(*columns).mapInArrow(run, fields)
 
 

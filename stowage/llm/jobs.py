@@ -9,6 +9,7 @@ from stowage.llm import (
     byte_bpe,
     exact_dedup,
     language_id,
+    lexical_search,
     lm_scoring,
     packing,
     pii,
@@ -94,3 +95,9 @@ def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
 def shuffled_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     """Shard and slot of every document after a reproducible shuffle."""
     return sharding.shard_documents(documents(spark, data_dir))
+
+
+def benchmark_matches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten documents that share most with each benchmark item, to find leaked test material."""
+    items = spark.read.parquet(f"{data_dir}/benchmark.parquet")
+    return lexical_search.search(lexical_search.build_index(documents(spark, data_dir)), items)
