@@ -16,7 +16,22 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from stowage.operators.groups import join_few_keys
+from stowage.operators.quantiles import exact_quantiles
 from stowage.operators.scalars import attach_scalars
+from stowage.session import cut_lineage
+
+#: Different values of a key up to which each has its own kernel; more are first put on a grid.
+OWN_KERNELS = 5_000
+#: Grid cells per bandwidth. Sharing a value between its two neighbours on the grid changes a density by at
+#: most 1 / (8 * cells ** 2) of the height of a single kernel.
+CELLS_PER_BANDWIDTH = 32
+
+
+def with_key_facts(long: DataFrame, facts: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Add the columns of ``facts``, one row per combination of a few ``keys``, without a shuffle by these."""
+    key = F.struct(*keys).alias("_key")
+    return join_few_keys(long.select("*", key), facts.select(key, *[c for c in facts.columns if c not in keys]), "_key", "inner").drop("_key")
 
 
 def long_values(df: DataFrame, values: Mapping[str, Column], keys: Sequence[str] = (),
@@ -47,11 +62,23 @@ def histogram(long: DataFrame, keys: Sequence[str], bins: int, value: str = "x")
         F.when(F.col("_min") == F.col("_max"), F.col("_min") - 0.5).otherwise(F.col("_min")).alias("lo"),
         F.when(F.col("_min") == F.col("_max"), F.col("_max") + 0.5).otherwise(F.col("_max")).alias("hi"),
     )
-    joined = long.join(ranges, list(keys))
+    joined = with_key_facts(long, ranges, keys)
     binned = joined.withColumn("bin", equal_width_bin(F.col(value), F.col("lo"), F.col("hi"), bins))
     return binned.groupBy(*keys, "bin", "lo", "hi").agg(F.count(F.lit(1)).alias("n"))
 
 
+def _on_grid(per_value: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
+    """Counted values (_c) with their key's facts; where a key has many, counts are shared between neighbours on its grid."""
+    width = F.col("_h") / CELLS_PER_BANDWIDTH
+    below = F.floor(F.col(value) / width)
+    above = F.col(value) / width - below
+    node = lambda at, share: F.struct((at * width).alias(value), (F.col("_c") * share).alias("_c"))
+    own = F.array(F.struct(F.col(value).cast("double").alias(value), F.col("_c").cast("double").alias("_c")))
+    shared = F.when(F.col("_different") > OWN_KERNELS, F.array(node(below, 1 - above), node(below + 1, above))).otherwise(own)
+    facts = [c for c in per_value.columns if c not in (*keys, value, "_c")]
+    return per_value.select(*keys, *facts, F.inline(shared)).groupBy(*keys, *facts, value).agg(F.sum("_c").alias("_c"))
+
+
 def gaussian_kde(
     long: DataFrame,
     keys: Sequence[str],
@@ -65,11 +92,14 @@ def gaussian_kde(
     Bandwidth h = s * n^(-1/5) (Scott's rule, s the sample deviation). With
     ``scale_by_share`` each key's density is multiplied by its share n/N of all
     values, so the densities of all keys together integrate to 1. Keys with
-    fewer than two values or a zero deviation have no density.
+    fewer than two values or a zero deviation have no density. Values of keys with more
+    than ``OWN_KERNELS`` different ones are put on a grid first, so the cost follows the
+    grid and not the rows; see ``CELLS_PER_BANDWIDTH`` for the error.
     """
     counts = long.groupBy(*keys, value).agg(F.count(F.lit(1)).alias("_c"))
     stats = long.groupBy(*keys).agg(
         F.count(F.lit(1)).alias("_n"),
+        F.approx_count_distinct(value).alias("_different"),
         F.stddev_samp(value).alias("_s"),
         F.min(value).alias("_lo"),
         F.max(value).alias("_hi"),
@@ -83,7 +113,7 @@ def gaussian_kde(
     )
     total = long.agg(F.count(F.lit(1)).alias("_all_values"))
     stats = attach_scalars(stats, total)
-    per_value = counts.join(stats, list(keys))
+    per_value = _on_grid(with_key_facts(counts, stats, keys), keys, value)
     grid = per_value.withColumn("point", F.explode(F.sequence(F.lit(1), F.lit(points))))
     grid = grid.withColumn("grid_x", F.col("_start") + (F.col("point") - 1) * F.col("_step"))
     z = (F.col("grid_x") - F.col(value)) / F.col("_h")
@@ -94,23 +124,21 @@ def gaussian_kde(
 
 def box_stats(long: DataFrame, keys: Sequence[str], whis: float = 1.5, value: str = "x") -> DataFrame:
     """Interpolated quartiles, whiskers (furthest values within ``whis`` IQR) and outlier count per key."""
-    quart = long.groupBy(*keys).agg(
-        F.count(F.lit(1)).alias("n"), F.percentile(value, [0.25, 0.5, 0.75]).alias("_q")
-    ).select(*keys, "n", F.col("_q")[0].alias("q1"), F.col("_q")[1].alias("median"), F.col("_q")[2].alias("q3"))
+    quart = cut_lineage(exact_quantiles(long, keys, {"q1": 0.25, "median": 0.5, "q3": 0.75}, value))
     fences = quart.withColumns(
         {
             "_lo_fence": F.col("q1") - whis * (F.col("q3") - F.col("q1")),
             "_hi_fence": F.col("q3") + whis * (F.col("q3") - F.col("q1")),
         }
     )
-    joined = long.join(fences.select(*keys, "_lo_fence", "_hi_fence"), list(keys))
+    joined = with_key_facts(long, fences.select(*keys, "_lo_fence", "_hi_fence"), keys)
     x = F.col(value)
     whiskers = joined.groupBy(*keys).agg(
         F.min(F.when(x >= F.col("_lo_fence"), x)).alias("low_whisker"),
         F.max(F.when(x <= F.col("_hi_fence"), x)).alias("high_whisker"),
         F.count_if((x < F.col("_lo_fence")) | (x > F.col("_hi_fence"))).alias("outliers"),
     )
-    return quart.join(whiskers, list(keys))
+    return with_key_facts(whiskers, quart, keys)
 
 
 def sample_per_key(df: DataFrame, key: Column, order_key: Column, m: int, seed: int = 17) -> DataFrame:

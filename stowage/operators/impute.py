@@ -10,9 +10,8 @@ Statistic fills aggregate once per key and join the statistics back:
   group, folded map-side by partial aggregation and joined on the group key,
   so a very large group never lands whole in one task.
 
-Medians are exact (``percentile`` keeps one counter per distinct value of a
-key, not one entry per row); ``approx=True`` switches to ``percentile_approx``
-for keys whose distinct values would not fit in memory.
+Medians are exact and no task holds all values of a key (see ``quantiles``);
+``approx=True`` switches to ``percentile_approx``, which needs one pass less.
 """
 
 from __future__ import annotations
@@ -23,7 +22,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stowage.functions import round_even
+from stowage.operators.distributions import long_values
 from stowage.operators.groups import join_few_keys, join_per_key
+from stowage.operators.quantiles import exact_quantiles
 from stowage.operators.scalars import attach_scalars
 
 STATS = ("mean", "median")
@@ -63,6 +64,12 @@ def key_statistics(df: DataFrame, key: str, cols: Sequence[str], stat: str, appr
                    where: Column | None = None, prefix: str = "_stat_") -> DataFrame:
     """One row per non-NULL key with ``stat`` of each column's non-NULL values."""
     src = df if where is None else df.where(where)
+    if stat == "median" and not approx:
+        cells = long_values(src.where(F.col(key).isNotNull()), {c: F.col(c) for c in cols}, [key], name="_column")
+        medians = exact_quantiles(cells, [key, "_column"], {"_median": 0.5})
+        return medians.groupBy(key).agg(
+            *[F.max(F.when(F.col("_column") == c, F.col("_median"))).alias(f"{prefix}{c}") for c in cols]
+        )
     return (
         src.where(F.col(key).isNotNull())
         .groupBy(key)

@@ -15,6 +15,7 @@ from concurrent.futures import ThreadPoolExecutor
 from pyspark.ml.classification import GBTClassifier, RandomForestClassifier
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
+from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -22,6 +23,10 @@ from stowage.operators.ordering import with_global_position
 from stowage.session import cut_lineage
 
 
+#: Trees that one fit grows at the same time.
+TREES_TOGETHER = 100
+
+
 def feature_metadata(features: Sequence[str], categorical: Mapping[str, int]) -> dict:
     """ML attribute metadata of a feature vector: slots in ``categorical`` are nominal with that many levels.
 
@@ -47,12 +52,13 @@ def categorical_slots(features_field) -> dict[int, int]:
 
 def assemble(df: DataFrame, features: Sequence[str], label: str | None = None, keep: Sequence[str] = (),
              categorical: Mapping[str, int] | None = None) -> DataFrame:
-    """One ``features`` vector of doubles (and a double ``label``); every input must be non-NULL.
+    """One ``features`` vector of numbers and vectors (and a double ``label``); every input must be non-NULL.
 
     ``categorical`` maps coded columns to their level counts; those slots are
     marked nominal in the vector's metadata (see ``feature_metadata``).
     """
-    cast = df.select(*keep, *[F.col(c).cast("double").alias(c) for c in features],
+    vectors = {f.name for f in df.schema.fields if isinstance(f.dataType, VectorUDT)}
+    cast = df.select(*keep, *[F.col(c) if c in vectors else F.col(c).cast("double").alias(c) for c in features],
                      *([F.col(label).cast("double").alias("label")] if label else []))
     vec = VectorAssembler(inputCols=list(features), outputCol="features", handleInvalid="error").transform(cast)
     features_col = F.col("features")
@@ -79,7 +85,7 @@ def training_input(df: DataFrame) -> DataFrame:
 
 def forest(num_trees: int, seed: int = 123, max_depth: int = 9, impurity: str = "entropy",
            feature_subset: str = "sqrt", weight_col: str | None = None, bootstrap: bool = True,
-           max_bins: int = 32) -> RandomForestClassifier:
+           max_bins: int = 255) -> RandomForestClassifier:
     """A random forest estimator with the manifest model's settings.
 
     Node ids are cached between levels and up to 1 GiB of split statistics is
@@ -101,6 +107,24 @@ def boosting(max_iter: int = 120, step_size: float = 0.075, max_depth: int = 4,
                          seed=seed, maxBins=max_bins, lossType="logistic", labelCol="label", featuresCol="features")
 
 
+def forests(num_trees: int, data: DataFrame, seed: int = 123, trees_each: int = TREES_TOGETHER) -> list:
+    """A forest of ``num_trees`` as several smaller ones with seeds of their own, fitted side by side.
+
+    Trees are independent, and a fit of fewer needs less memory for split statistics at once.
+    """
+    sizes = [min(trees_each, num_trees - done) for done in range(0, num_trees, trees_each)]
+    return fit_in_parallel([lambda n=n, k=k: forest(n, seed=seed + k).fit(data) for k, n in enumerate(sizes)])
+
+
+def with_forest_probability(models: Sequence, df: DataFrame, out: str) -> DataFrame:
+    """Add the mean probability of class 1 over all trees of several forests."""
+    trees = sum(m.getNumTrees for m in models)
+    for k, model in enumerate(models):
+        one = probability_of_one() * model.getNumTrees / trees
+        df = model.transform(df).withColumn(out, one if k == 0 else F.col(out) + one).drop("rawPrediction", "probability", "prediction")
+    return df
+
+
 def accuracy(predictions: DataFrame, label: str = "label", prediction: str = "prediction") -> DataFrame:
     """One row: rows and accuracy."""
     return predictions.agg(

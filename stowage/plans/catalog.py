@@ -60,6 +60,7 @@ JOBS = {
     "fill_sleep_from_age": fills.fill_sleep_from_age,
     "fill_group_mode": fills.fill_group_mode,
     "fill_zero_when_rest_zero": fills.fill_zero_when_rest_zero,
+    "spend_fill_backtest": companions.spend_fill_backtest,
     "fill_deck_median_spend": fills.fill_deck_median_spend,
     "fill_deck_mean_spend": fills.fill_deck_mean_spend,
     "fill_group_mean_spend": fills.fill_group_mean_spend,

@@ -7,14 +7,19 @@ rule touches; known values never change.
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stowage.functions import round_even
-from stowage.operators.groups import fill_from_group_mode, with_group_stats
-from stowage.operators.impute import fill_constants, fill_from_expression, fill_from_key_stat, fill_from_table_stat, fill_where
+from stowage.operators.groups import fill_from_group_mode, group_stats, join_per_key, with_group_stats
+from stowage.operators.impute import (
+    fill_constants,
+    fill_from_expression,
+    fill_from_key_stat,
+    fill_from_table_stat,
+    fill_where,
+    key_statistics,
+)
 from stowage.plans.cleaning import MODE_DEFAULTS
 from stowage.plans.derive import GROUP, cabin_number, deck, group, position, side, total_spend
 from stowage.session import cut_lineage
@@ -103,13 +108,14 @@ def fill_deck_mean_spend(spark: SparkSession, data_dir: str) -> DataFrame:
     return _spends(fill_from_key_stat(_with_deck(spark, data_dir), "_deck", SPEND, "mean", few_keys=True))
 
 
-def _group_then_deck(spark: SparkSession, data_dir: str, stat: Callable[[str], Column]) -> DataFrame:
+def _group_then_deck(spark: SparkSession, data_dir: str, stat: str) -> DataFrame:
     rows = labelled_manifest(spark, data_dir, ["Cabin", *SPEND]).select(
         "PassengerId", group().alias(GROUP), position().alias("_pos"), deck().alias("_deck"), *SPEND
     )
-    filled = with_group_stats(rows, GROUP, {"_size": F.max("_pos"), **{f"_group_{c}": stat(c) for c in SPEND}})
+    stats = group_stats(rows, GROUP, {"_size": F.max("_pos")}).join(key_statistics(rows, GROUP, SPEND, stat), GROUP, "left")
+    filled = join_per_key(rows, stats, GROUP)
     for c in SPEND:
-        filled = fill_where(filled, [c], F.col("_size") > 1, F.col(f"_group_{c}"))
+        filled = fill_where(filled, [c], F.col("_size") > 1, F.col(f"_stat_{c}"))
     # The deck medians and the rows that take them both read this table.
     filled = cut_lineage(filled.select("PassengerId", "_size", "_deck", *SPEND))
     return _spends(fill_from_key_stat(filled, "_deck", SPEND, "median", rows=F.col("_size") == 1, few_keys=True))
@@ -117,12 +123,12 @@ def _group_then_deck(spark: SparkSession, data_dir: str, stat: Callable[[str], C
 
 def fill_group_mean_spend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Missing bills take the travel group's mean; lone travellers' take the deck median afterwards."""
-    return _group_then_deck(spark, data_dir, F.avg)
+    return _group_then_deck(spark, data_dir, "mean")
 
 
 def fill_group_median_spend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Missing bills take the travel group's median; lone travellers' take the deck median afterwards."""
-    return _group_then_deck(spark, data_dir, F.median)
+    return _group_then_deck(spark, data_dir, "median")
 
 
 def fill_mean_age(spark: SparkSession, data_dir: str) -> DataFrame:

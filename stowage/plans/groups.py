@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from stowage.functions import family_name
 from stowage.operators.groups import fill_from_group_mode, group_stats, join_per_key, members_of_groups
+from stowage.operators.quantiles import exact_quantiles
 from stowage.operators.scalars import attach_scalars
 from stowage.plans.derive import GROUP, deck, group, total_spend
 from stowage.sources.manifest import SPEND, labelled_manifest
@@ -176,9 +177,10 @@ def group_mean_per_row(spark: SparkSession, data_dir: str) -> DataFrame:
         {
             "group_size": F.count(F.lit(1)),
             "group_mean_age": F.avg("Age"),
-            "group_median_spend": F.median("_total"),
         },
     )
+    medians = exact_quantiles(rows, [GROUP], {"group_median_spend": 0.5}, "_total").drop("n")
+    stats = stats.join(medians, GROUP, "left")
     return join_per_key(rows, stats, GROUP).select(
         "PassengerId", "group_size", "group_mean_age", "group_median_spend"
     )

@@ -16,10 +16,8 @@ from pyspark.sql import functions as F
 
 from stowage.operators.encode import (
     apply_vocabulary,
-    dummy_name,
     fit_vocabulary,
-    one_hot_encode,
-    one_hot_levels,
+    one_hot_vectors,
     vocabulary_sizes,
 )
 from stowage.operators.impute import fill_constants, fill_from_key_stat
@@ -30,11 +28,13 @@ from stowage.operators.models import (
     boosting,
     fit_in_parallel,
     forest,
+    forests,
     hashed_unit,
     poisson_one,
     probability_of_one,
     stratified_folds as fold_assignment,
     training_input,
+    with_forest_probability,
 )
 from stowage.operators.profile import long_cells
 from stowage.operators.rows import drop_null_rows
@@ -57,8 +57,7 @@ BOOST_CODED = ["HomePlanet", "Destination", "Deck", "Side", "VIP", "CryoSleep",
 ORDERED = ["GroupSize", "GroupPos"]  # numbers whose order matters; the other coded columns are categories
 SMALL_VOCABULARY = 10_000
 DEFAULT_TREES = 1100
-DEFAULT_BAGS = 22
-TREES_PER_BAG = 50
+DEFAULT_BAGS = 40
 TUNING_GRID = (
     {"max_iter": 120, "step_size": 0.075, "min_instances": 6},
     {"max_iter": 60, "step_size": 0.15, "min_instances": 6},
@@ -82,14 +81,17 @@ def model_ready(manifest: DataFrame, options: CleanOptions) -> DataFrame:
 
 
 def forest_tables(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame, list[str]]:
-    """One-hot model tables (levels from the labelled manifest; unseen levels give zeros) and feature names."""
-    train, test = cleaned_pair(spark, data_dir, FOREST_OPTIONS)
-    levels = one_hot_levels(train, ONE_HOT)
-    drop = ["Deck_T", "Side_Missing"]
-    train_x = one_hot_encode(train, levels, drop_columns=drop)
-    test_x = one_hot_encode(test, levels, drop_columns=drop)
-    dummies = [dummy_name(c, v) for c in ONE_HOT for v in levels[c] if dummy_name(c, v) not in drop]
-    return train_x, test_x, [*FOREST_NUMERIC, *dummies]
+    """One-hot model tables (levels from the labelled manifest; unseen levels give zeros) and feature names.
+
+    Deck T and a missing side get no slot.
+    """
+    unused = {"Deck": "T", "Side": "Missing"}
+    tables = [
+        df.withColumns({c: F.nullif(F.col(c), F.lit(v)) for c, v in unused.items()})
+        for df in cleaned_pair(spark, data_dir, FOREST_OPTIONS)
+    ]
+    train_x, test_x = one_hot_vectors(tables, ONE_HOT)
+    return train_x, test_x, [*FOREST_NUMERIC, *[c for c in ONE_HOT if c in train_x.columns]]
 
 
 def boosting_tables(
@@ -115,7 +117,10 @@ def booster_inputs(train: DataFrame, test: DataFrame) -> tuple[DataFrame, DataFr
 
 
 def build_model_tables(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Both manifests cleaned, one-hot encoded and pruned to the forest's features, tagged by split."""
+    """Both manifests cleaned, one-hot encoded and pruned to the forest's features, tagged by split.
+
+    Categories are sparse vectors with a slot per level of the labelled manifest.
+    """
     train_x, test_x, features = forest_tables(spark, data_dir)
     keep = [KEY, *features]
     return train_x.select(*keep, F.lit("train").alias("split"), F.col(LABEL).cast("int").alias("label")).unionByName(
@@ -141,7 +146,9 @@ def label_encode(spark: SparkSession, data_dir: str) -> DataFrame:
         "HomePlanet", "Destination", deck().alias("Deck"), side().alias("Side"))
     test = unlabelled_manifest(spark, data_dir, ["HomePlanet", "Destination", "Cabin"]).select(
         KEY, "HomePlanet", "Destination", deck().alias("Deck"), side().alias("Side"))
-    coded = apply_vocabulary(test, fit_vocabulary(train, cols), cols, unseen=-1)
+    vocab = cut_lineage(fit_vocabulary(train, cols))
+    small = sum(vocabulary_sizes(vocab).values()) <= SMALL_VOCABULARY
+    coded = apply_vocabulary(test, vocab, cols, unseen=-1, small=small)
     return coded.select(KEY, *cols)
 
 
@@ -168,8 +175,8 @@ def train_forest_predict(spark: SparkSession, data_dir: str, num_trees: int = DE
     """Fit an entropy forest (depth 9, square-root feature share) and predict every unlabelled passenger."""
     train_x, test_x, features = forest_tables(spark, data_dir)
     data = training_input(assemble(train_x, features, LABEL, keep=[KEY]))
-    model = forest(num_trees).fit(data)
-    return _written(_predict_frame(model, test_x, features), out_path)
+    scored = with_forest_probability(forests(num_trees, data), assemble(test_x, features, keep=[KEY]), "_p")
+    return _written(scored.select(KEY, (F.col("_p") > 0.5).alias(LABEL)), out_path)
 
 
 def train_boosting_predict(spark: SparkSession, data_dir: str, max_iter: int = 120,
@@ -245,20 +252,18 @@ def boosting_cross_validation(spark: SparkSession, data_dir: str, k: int = 10, m
     return per_fold.unionByName(overall).select(F.col("fold").cast("int"), F.col("rows").cast("bigint"), "accuracy")
 
 
-def forest_oob_accuracy(spark: SparkSession, data_dir: str, bags: int = DEFAULT_BAGS, seed: int = 123,
-                        trees_per_bag: int = TREES_PER_BAG) -> DataFrame:
+def forest_oob_accuracy(spark: SparkSession, data_dir: str, bags: int = DEFAULT_BAGS, seed: int = 123) -> DataFrame:
     """Out-of-bag accuracy: each passenger scored only by trees whose bootstrap sample missed it.
 
-    A passenger's draw count in bag b is Poisson(1) from a seeded hash of
-    (key, b), the same bootstrap MLlib itself approximates; the trees of a bag are
-    trained on its weighted rows and differ in the features that they may split on.
+    Each tree has a bootstrap sample of its own: how often a passenger is drawn for
+    tree b is Poisson(1) from a seeded hash of (key, b), as in MLlib's own forests.
     """
     train_x, _, features = forest_tables(spark, data_dir)
     data = assemble(train_x, features, LABEL, keep=[KEY])
     weights = {f"_w{b}": poisson_one(hashed_unit(F.col(KEY), b, seed)) for b in range(bags)}
     data = training_input(data.withColumns(weights))
     jobs = [
-        lambda b=b: forest(trees_per_bag, seed=seed + b, weight_col=f"_w{b}", bootstrap=False).fit(data.where(F.col(f"_w{b}") > 0))
+        lambda b=b: forest(1, seed=seed + b, weight_col=f"_w{b}", bootstrap=False).fit(data.where(F.col(f"_w{b}") > 0))
         for b in range(bags)
     ]
     models = fit_in_parallel(jobs)
@@ -299,10 +304,9 @@ TREE_FEATURE_SOURCE = ["CryoSleep", "VIP", "Age", *SPEND, "Transported"]
 def _planet_tree(spark: SparkSession, data_dir: str):
     p = drop_null_rows(labelled_manifest(spark, data_dir, nan_as_null=False), COLUMNS)
     rows = p.select(KEY, "HomePlanet", "Destination", deck().alias("deck"), side().alias("side"), *TREE_FEATURE_SOURCE)
-    levels = one_hot_levels(rows, ["Destination", "deck", "side"])
-    encoded = one_hot_encode(rows, levels)
-    dummies = [dummy_name(c, v) for c in ["Destination", "deck", "side"] for v in levels[c]]
-    features = [*dummies, *TREE_FEATURE_SOURCE]
+    hot = ["Destination", "deck", "side"]
+    encoded, = one_hot_vectors([rows], hot)
+    features = [*[c for c in hot if c in encoded.columns], *TREE_FEATURE_SOURCE]
     indexer = StringIndexer(inputCol="HomePlanet", outputCol="label", stringOrderType="alphabetAsc").fit(encoded)
     data = training_input(assemble(indexer.transform(encoded), features, "label", keep=[KEY, "HomePlanet"]))
     # A child of at least 50 rows means no node under 100 rows is ever split.
@@ -337,14 +341,16 @@ def holdout_accuracy(spark: SparkSession, data_dir: str, model: str = "forest",
     if model == "forest":
         train_x, _, features = forest_tables(spark, data_dir)
         categorical = None
-        estimator = forest(num_trees)
     else:
         train_x, _, features, categorical = boosting_tables(spark, data_dir)
-        estimator = boosting(max_iter=max_iter)
     vec = assemble(train_x, features, LABEL, keep=[KEY], categorical=categorical)
     data = training_input(vec.withColumn("_u", hashed_unit(F.col(KEY), seed)))
-    fitted = estimator.fit(data.where(F.col("_u") >= 0.1))
-    held = fitted.transform(data.where(F.col("_u") < 0.1))
+    known, held = data.where(F.col("_u") >= 0.1), data.where(F.col("_u") < 0.1)
+    if model == "forest":
+        chance = with_forest_probability(forests(num_trees, known), held, "_p")
+        held = chance.withColumn("prediction", (F.col("_p") > 0.5).cast("double"))
+    else:
+        held = boosting(max_iter=max_iter).fit(known).transform(held)
     result = accuracy(held).join(
         F.broadcast(held.agg(F.avg("label").alias("_pos"))), how="inner"
     ).select("rows", "accuracy", F.greatest(F.col("_pos"), 1 - F.col("_pos")).alias("majority_share"))

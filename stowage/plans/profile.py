@@ -6,8 +6,10 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from stowage.functions import band, round_even, row_total
+from stowage.operators.distributions import long_values
 from stowage.operators.ordering import head_rows
 from stowage.operators.profile import long_cells, pearson, share_within, top_per_column, unpivot_row, value_counts
+from stowage.operators.quantiles import exact_quantiles
 from stowage.operators.scalars import attach_scalars
 from stowage.plans.derive import deck, side, total_spend
 from stowage.plans.features import AGE_EDGES, AGE_LABELS
@@ -46,11 +48,13 @@ def describe_numeric(spark: SparkSession, data_dir: str) -> DataFrame:
             F.avg(c).alias(f"{c}__mean"),
             F.stddev_samp(c).alias(f"{c}__sd"),
             F.min(c).alias(f"{c}__min"),
-            F.percentile(c, [0.25, 0.5, 0.75]).alias(f"{c}__q"),
             F.max(c).alias(f"{c}__max"),
         ]
     one = p.agg(*aggs)
-    return unpivot_row(
+    quartiles = exact_quantiles(
+        long_values(p, {c: F.col(c) for c in NUMERIC}, name="column"), ["column"], {"p25": 0.25, "p50": 0.5, "p75": 0.75}
+    ).drop("n")
+    rest = unpivot_row(
         one,
         {
             c: {
@@ -58,14 +62,12 @@ def describe_numeric(spark: SparkSession, data_dir: str) -> DataFrame:
                 "mean": F.col(f"{c}__mean"),
                 "sd": F.col(f"{c}__sd"),
                 "min": F.col(f"{c}__min"),
-                "p25": F.col(f"{c}__q")[0],
-                "p50": F.col(f"{c}__q")[1],
-                "p75": F.col(f"{c}__q")[2],
                 "max": F.col(f"{c}__max"),
             }
             for c in NUMERIC
         },
     )
+    return rest.join(quartiles, "column", "left").select("column", "n", "mean", "sd", "min", "p25", "p50", "p75", "max")
 
 
 DESCRIBED_TEXT = ["PassengerId", "HomePlanet", "CryoSleep", "Cabin", "Destination", "VIP", "Name", "Transported"]
@@ -206,17 +208,11 @@ def sleeper_spend_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 def grouped_spend_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count, total, max, mean and median of total spend per deck."""
     rows = labelled_manifest(spark, data_dir, ["Cabin", *SPEND]).select(deck().alias("deck"), total_spend().alias("_t"))
-    return (
-        rows.where(F.col("deck").isNotNull())
-        .groupBy("deck")
-        .agg(
-            F.count(F.lit(1)).alias("n"),
-            F.sum("_t").alias("total"),
-            F.max("_t").alias("max"),
-            F.avg("_t").alias("mean"),
-            F.median("_t").alias("median"),
-        )
+    rows = rows.where(F.col("deck").isNotNull())
+    stats = rows.groupBy("deck").agg(
+        F.count(F.lit(1)).alias("n"), F.sum("_t").alias("total"), F.max("_t").alias("max"), F.avg("_t").alias("mean")
     )
+    return stats.join(exact_quantiles(rows, ["deck"], {"median": 0.5}, "_t").drop("n"), "deck")
 
 
 def deck_spend_composition(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import functions as F
 
-from stowage.operators.encode import apply_vocabulary, fit_vocabulary, vocabulary_sizes
+from stowage.operators.encode import apply_vocabulary, fit_vocabulary, one_hot_vectors, vocabulary_sizes
 from stowage.operators.models import assemble, boosting, categorical_slots, training_input
 
 
@@ -24,6 +24,23 @@ def test_vocabulary_orders_numbers_by_value_and_text_by_code_point(spark):
     assert coded == {1: (1, -1), 2: (None, 1), 3: (-1, None)}
 
 
+def test_one_hot_vectors_keep_every_level(spark):
+    many = [f"c{k:04}" for k in range(700)]
+    train = spark.createDataFrame([(i, many[i], ["A-1", "A 1", "a 1", None][i % 4], None) for i in range(700)],
+                                  "id int, code string, name string, nothing string")
+    other = spark.createDataFrame([(1, "c0003", "A 1", "x"), (2, None, "A_1", None), (3, "new", "A-1", None)], train.schema)
+    hot, hot_other = (df.drop("nothing") for df in one_hot_vectors([train, other], ["code", "name", "nothing"]))
+    assert hot.columns == ["id", "code", "name"]
+    levels = {"A 1": 0, "A-1": 1, "a 1": 2}
+    for r in hot.join(train.select("id", F.col("name").alias("was")), "id").collect():
+        assert r.code.size == 700 and r.code.indices.tolist() == [r.id] and r.code.values.tolist() == [1.0]
+        assert r.name.size == 3 and r.name.indices.tolist() == ([levels[r.was]] if r.was else [])
+    got = {r.id: (r.code.indices.tolist(), r.name.indices.tolist()) for r in hot_other.collect()}
+    assert got == {1: ([3], [0]), 2: ([], []), 3: ([], [1])}
+    vectors = assemble(hot, ["id", "code", "name"]).first()
+    assert vectors.features.size == 1 + 700 + 3
+
+
 def test_nominal_slots_survive_the_cut_and_the_fit_uses_them(spark):
     rows = [(i, float(i % 7), i % 3, int(i % 3 == 1 or i % 7 == 0)) for i in range(300)]
     df = spark.createDataFrame(rows, "id int, x double, kind int, y int").withColumn("y", F.col("y") == 1)

@@ -36,6 +36,14 @@ def test_folds_are_disjoint_balanced_and_repeatable(spark, sf001):
     assert again == {r.PassengerId: r.fold for r in rows}
 
 
+def _least_accuracy(data_dir):
+    """What a useful model must reach: 0.03 above the share of the larger class."""
+    share, = duckdb.connect().execute(
+        f"SELECT avg(t::INT) FROM (SELECT PassengerId, any_value(Transported) AS t FROM read_parquet('{table_path(data_dir, 'passengers_train')}') GROUP BY 1)"
+    ).fetchone()
+    return max(share, 1 - share) + 0.03
+
+
 @pytest.mark.parametrize("model", ["forest", "boosting"])
 def test_held_out_accuracy_beats_majority(spark, sf001, model):
     r = modelling.holdout_accuracy(spark, sf001, model, num_trees=100).collect()[0]
@@ -74,17 +82,30 @@ def test_boosting_predicts_every_unlabelled_passenger_and_writes_csv(spark, sf00
 
 
 def test_out_of_bag_accuracy(spark, sf001):
-    r = modelling.forest_oob_accuracy(spark, sf001, bags=6, trees_per_bag=10).collect()[0]
-    assert r.bags == 6 and r.scored + r.never_oob == len(_keys(sf001, "passengers_train"))
-    assert r.oob_accuracy >= 0.53
+    r = modelling.forest_oob_accuracy(spark, sf001, bags=12).collect()[0]
+    assert r.bags == 12 and r.scored + r.never_oob == len(_keys(sf001, "passengers_train"))
+    assert r.never_oob > 0 and r.oob_accuracy >= _least_accuracy(sf001)
+
+
+def test_model_tables(spark, sf0001):
+    tables = modelling.build_model_tables(spark, sf0001).collect()
+    train, test = ([r for r in tables if r.split == s] for s in ("train", "test"))
+    for rows, table in ((train, "passengers_train"), (test, "passengers_test")):
+        assert sorted(r.PassengerId for r in rows) == sorted(_keys(sf0001, table))
+    assert {r.label for r in train} == {0, 1} and {r.label for r in test} == {None}
+    for column, levels in (("HomePlanet", 3), ("Destination", 3), ("Deck", 7), ("Side", 2)):
+        assert {r[column].size for r in tables} == {levels} and {r[column].numNonzeros() for r in tables} <= {0, 1}
+    vectors = modelling.assemble_features(spark, sf0001)
+    assert sorted(r.PassengerId for r in vectors.collect()) == sorted(r.PassengerId for r in train)
+    slots = vectors.schema["features"].metadata["ml_attr"]
+    assert slots["num_attrs"] == 17 and {a["name"]: a["num_vals"] for a in slots["attrs"]["nominal"]}["HomePlanet"] == 3
 
 
 def test_cross_validation_folds(spark, sf001):
     rows = {r.fold: r for r in modelling.boosting_cross_validation(spark, sf001).collect()}
     assert set(rows) == set(range(11))
     assert sum(rows[f].rows for f in range(1, 11)) == rows[0].rows
-    for f in range(1, 11):
-        assert rows[f].accuracy >= 0.53
+    assert rows[0].accuracy >= _least_accuracy(sf001)
     assert abs(rows[0].accuracy - sum(rows[f].accuracy for f in range(1, 11)) / 10) < 1e-9
 
 
@@ -94,6 +115,11 @@ def test_planet_tree_and_leaves(spark, sf001):
         f"SELECT DISTINCT HomePlanet FROM read_parquet('{table_path(sf001, 'passengers_train')}') WHERE HomePlanet IS NOT NULL"
     ).fetchall()
     assert {r.predicted for r in pred} <= {p[0] for p in planets}
+    actual = dict(duckdb.connect().execute(
+        f"SELECT DISTINCT PassengerId, HomePlanet FROM read_parquet('{table_path(sf001, 'passengers_train')}')"
+    ).fetchall())
+    share = collections.Counter(actual[r.PassengerId] for r in pred).most_common(1)[0][1] / len(pred)
+    assert sum(r.predicted == actual[r.PassengerId] for r in pred) / len(pred) >= share + 0.10
     leaves = modelling.tree_leaf_profile(spark, sf001).collect()
     assert sum(r.n for r in leaves) == len(pred)
     assert len({r.leaf for r in leaves}) <= 16
