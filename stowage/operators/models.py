@@ -24,7 +24,7 @@ from stowage.session import cut_lineage
 
 
 #: Trees that one fit grows at the same time.
-TREES_TOGETHER = 100
+TREES_TOGETHER = 50
 
 
 def feature_metadata(features: Sequence[str], categorical: Mapping[str, int]) -> dict:

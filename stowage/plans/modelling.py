@@ -76,8 +76,9 @@ def cleaned_pair(spark: SparkSession, data_dir: str, options: CleanOptions) -> t
 
 
 def model_ready(manifest: DataFrame, options: CleanOptions) -> DataFrame:
-    """A manifest cleaned by its own statistics, without missing amounts."""
-    return _model_ready(clean(manifest, options), [f"Log{c}" for c in SPEND] if options.log_transform_exp else list(SPEND))
+    """A manifest cleaned by its own statistics, without missing amounts; stored, as encoders and models both read it."""
+    spend = [f"Log{c}" for c in SPEND] if options.log_transform_exp else list(SPEND)
+    return cut_lineage(_model_ready(cut_lineage(clean(manifest, options)), spend))
 
 
 def forest_tables(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame, list[str]]:

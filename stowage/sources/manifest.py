@@ -12,10 +12,12 @@ from __future__ import annotations
 import os
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from stowage.operators.groups import join_few_keys
+
 KEY = "PassengerId"
 LABEL = "Transported"
 SPEND = ["RoomService", "FoodCourt", "ShoppingMall", "Spa", "VRDeck"]
@@ -152,6 +154,38 @@ def manifest_csv(
     return distinct_rows(df) if distinct else df
 
 
+def manifest_folder(spark: SparkSession, path: str) -> DataFrame:
+    """All headed CSV manifests of a folder and its subfolders as one table, each field assigned by its own file's header.
+
+    Files may differ in the order of their columns and may lack some, which are then
+    missing; ``labelled`` tells whether the file has the label. Text comes back as it was
+    written, line breaks included. Fields that are empty, NaN or not of their column's type
+    are missing; rows without a PassengerId are left out, and repeated rows count once.
+    """
+    names = [f.name for f in LABELLED_SCHEMA.fields]
+    reader = spark.read.option("recursiveFileLookup", True)
+    header = F.transform(F.split(F.translate("value", '\ufeff"\r', ""), ","), F.trim)
+    lines = reader.text(path).select(F.col("_metadata.file_path").alias("_file"), header.alias("_names"))
+    is_header = F.array_contains("_names", KEY) & (F.size(F.array_except("_names", F.array(*map(F.lit, names)))) == 0)
+    headers = lines.where(is_header).groupBy("_file").agg(F.min("_names").alias("_names"))
+    raw = (
+        reader.schema(", ".join(f"_{k} string" for k in range(len(names))))
+        .option("multiLine", True).option("quote", '"').option("escape", '"').csv(path)
+        .select(F.array(*[f"_{k}" for k in range(len(names))]).alias("_fields"), F.col("_metadata.file_path").alias("_file"))
+    )
+    rows = join_few_keys(raw, headers, "_file", "inner")
+
+    def field(name: str) -> Column:
+        place = F.array_position("_names", F.lit(name)).cast("int")
+        return F.when(place > 0, F.nullif(F.get("_fields", place - 1), F.lit("")))
+
+    typed = rows.where(field(KEY) != KEY).select(
+        *[field(f.name).try_cast(f.dataType).alias(f.name) for f in LABELLED_SCHEMA.fields],
+        F.array_contains("_names", names[-1]).alias("labelled"),
+    )
+    return distinct_rows(clean_nan(typed, NUMERIC))
+
+
 def write_manifest_csv(df: DataFrame, path: str) -> None:
     """Write a manifest to a new path as headed CSV, booleans as ``True``/``False``, missing as an empty field."""
     out = df.select(*[

@@ -2,14 +2,17 @@
 
 from __future__ import annotations
 
+import csv
 import os
 import tempfile
 
 import pytest
 
 from stowage.sources.manifest import (
+    LABELLED_SCHEMA,
     labelled_manifest,
     manifest_csv,
+    manifest_folder,
     unlabelled_manifest,
     write_manifest_csv,
 )
@@ -67,3 +70,26 @@ def test_predictions_file_reads_back(spark, odd_dir):
     assert {r[1] for r in back.collect()} <= {"True", "False"}
     expected = preds.select("PassengerId", F.when(F.col("Transported"), "True").otherwise("False"))
     assert _rows(back) == _rows(expected)
+
+
+def test_folder_of_files_with_columns_in_any_order(spark, tmp_path):
+    """The passengers are made up for this test."""
+    full = [f.name for f in LABELLED_SCHEMA.fields]
+    names = [' Ann "Bo" Lee ', "Ünal, Aşk", "back\\slash\\", "line\nbreak", None, "PassengerId", '"', "a;b\tc"]
+    made = []
+    for i in range(40):
+        row = dict.fromkeys(full)
+        row |= {"PassengerId": f"{i // 3:04}_{i % 3:02}", "Name": names[i % 8], "VIP": [True, False, None][i % 3], "Spa": [0.5, None][i % 2]}
+        made.append(row | {"Transported": i % 2 == 0 if i % 4 else None, "Age": float(i)})
+    orders = [full, full[::-1], full[5:-1] + full[:5], [c for c in full if c not in ("Transported", "HomePlanet")]]
+    want = set()
+    for k, order in enumerate(orders):
+        (tmp_path / f"sub{k % 2}").mkdir(exist_ok=True)
+        with open(tmp_path / f"sub{k % 2}" / f"{k}.csv", "w", newline="", encoding="utf-8-sig" if k == 1 else "utf-8") as out:
+            writer = csv.writer(out, lineterminator="\n")
+            writer.writerow(order)
+            for row in made[k::4] + made[k : k + 1]:
+                writer.writerow(["" if row[c] is None else row[c] for c in order])
+                want.add((*[row[c] if c in order else None for c in full], "Transported" in order))
+    got = manifest_folder(spark, str(tmp_path)).collect()
+    assert len(got) == len(want) == 40 and {tuple(r) for r in got} == want
