@@ -86,8 +86,9 @@ def links_within_two_bits(nodes: DataFrame) -> DataFrame:
     both = F.col("fingerprint").bitwiseAND(low).bitwiseAND(F.lit(_LOWER_BITS))
     one = F.col("fingerprint").bitwiseXOR(low).bitwiseAND(F.lit(_LOWER_BITS))
     point = F.shiftleft(both, 1).bitwiseOR(one)  # each segment's count: 00, 01 or 10
-    # Spread first: every fingerprint becomes one row for each of about fifty cells.
-    spread = nodes.repartition(tasks, "fingerprint").withColumn("point", point)
+    # Spread first: every fingerprint becomes one row for each of about fifty cells. By a hash of its own, as Spark
+    # would skip a partitioning that the nodes have already, and leave them in few tasks.
+    spread = nodes.repartition(tasks, F.xxhash64("fingerprint")).withColumn("point", point)
     here = F.struct(F.col("point").alias("cell"), F.array(F.lit(0).cast("long")).alias("bits"))
     moves = F.filter(F.array(here, *(m for k in range(0, 64, 2) for m in _steps(k))), lambda m: m.isNotNull())
     cells = spread.select("node", "fingerprint", F.explode(moves).alias("move")).select("node", "fingerprint", "move.*")
