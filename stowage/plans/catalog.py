@@ -51,6 +51,7 @@ JOBS = {
     "null_pattern_map": missing.null_pattern_map,
     "null_correlation": missing.null_correlation,
     "rule_coverage": missing.rule_coverage,
+    "find_fill_rules": missing.find_fill_rules,
     # single fill rules
     "fill_constants": fills.fill_constants_job,
     "fill_zero_when_asleep": fills.fill_zero_when_asleep,

@@ -8,12 +8,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from stowage.functions import is_missing, row_total_strict
+from stowage.functions import band, is_missing, row_total_strict
 from stowage.operators.impute import rule_coverage as coverage_of_rules
 from stowage.operators.ordering import with_global_position
 from stowage.operators.profile import pearson, unpivot_row
+from stowage.operators.rules import association_rules
 from stowage.operators.scalars import attach_scalars
-from stowage.plans.derive import deck
+from stowage.plans.derive import deck, side
+from stowage.plans.features import AGE_EDGES, AGE_LABELS
 from stowage.sources.manifest import COLUMNS, NUMERIC, SPEND, labelled_manifest
 
 
@@ -121,3 +123,13 @@ def rule_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     }
     return coverage_of_rules(p, rules)
 
+
+def find_fill_rules(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Discover fill rules: what one or two known attributes tell about a missing one, how reliably, and for how many."""
+    p = labelled_manifest(spark, data_dir, ["CryoSleep", "HomePlanet", "Destination", "VIP", "Cabin", "Age", *SPEND])
+    spent = F.when(F.greatest(*SPEND) > 0, True).when(row_total_strict(SPEND).isNotNull(), False)
+    attributes = {
+        "AgeBand": band("Age", AGE_EDGES, AGE_LABELS)[1], "CryoSleep": F.col("CryoSleep"), "Deck": deck(),
+        "Destination": F.col("Destination"), "HomePlanet": F.col("HomePlanet"), "Side": side(), "Spent": spent, "VIP": F.col("VIP"),
+    }
+    return association_rules(p.select(*[v.cast("string").alias(c) for c, v in attributes.items()]), list(attributes))
