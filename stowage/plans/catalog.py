@@ -104,6 +104,7 @@ JOBS = {
     "first_passengers": profile.first_passengers,
     "reconcile_exports": ingest.reconcile_exports,
     "predict_from_exports": modelling.predict_from_exports,
+    "score_arrivals": modelling.score_arrivals,
     "feature_catalog": modelling.feature_catalog,
     "tune_boosting": modelling.tune_boosting,
 }

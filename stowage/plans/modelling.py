@@ -42,8 +42,18 @@ from stowage.plans.cleaning import CleanOptions, clean
 from stowage.plans.derive import deck, side
 from stowage.session import cut_lineage, output_dir
 from stowage.sources.csv_lines import LINE_SCHEMA, first_valid, parsed_lines
-from stowage.sources.manifest import COLUMNS, CSV_LINES, SPEND, labelled_manifest, read_table, unlabelled_manifest
+from stowage.sources.manifest import (
+    COLUMNS,
+    CSV_LINES,
+    SPEND,
+    TEST,
+    labelled_manifest,
+    read_table,
+    table_path,
+    unlabelled_manifest,
+)
 from stowage.sources.sinks import new_folder, write_predictions_csv
+from stowage.streaming.scoring import fit_scorer, scored_passengers, start_scoring
 
 KEY = "PassengerId"
 LABEL = "Transported"
@@ -200,6 +210,16 @@ def predict_from_exports(spark: SparkSession, data_dir: str, max_iter: int = 120
     return _written(_predict_frame(boosting(max_iter=max_iter).fit(data), test_x, features), out_path)
 
 
+def score_arrivals(spark: SparkSession, data_dir: str, max_iter: int = 60) -> DataFrame:
+    """Store a model fitted on the labelled manifest and score the unlabelled one with it as a stream."""
+    run = new_folder(output_dir(spark), "arrivals")
+    model, out, progress = (f"{run}/{part}" for part in ("model", "predictions", "progress"))
+    fit_scorer(labelled_manifest(spark, data_dir), max_iter).write().save(model)
+    arrivals = table_path(data_dir, TEST) + "*"  # as a pattern: a stream takes a plain path only if it is a folder
+    start_scoring(spark, arrivals, model, out, progress).awaitTermination()
+    return scored_passengers(spark, out)
+
+
 def feature_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     """The booster's inputs by kind; for categories their levels, and unlabelled passengers with a value never trained on."""
     train, test = cleaned_pair(spark, data_dir, BOOST_OPTIONS)
