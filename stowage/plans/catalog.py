@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from stowage.plans import cleaning, companions, distributions, features, fills, groups, ingest, missing, modelling, profile
+from stowage.plans import cleaning, companions, comparisons, distributions, features, fills, groups, ingest, missing, modelling, profile
 
 JOBS = {
     # group cohesion
@@ -105,6 +105,8 @@ JOBS = {
     "reconcile_exports": ingest.reconcile_exports,
     "predict_from_exports": modelling.predict_from_exports,
     "score_arrivals": modelling.score_arrivals,
+    "rank_model_inputs": comparisons.rank_model_inputs,
+    "compare_preparations": comparisons.compare_preparations,
     "feature_catalog": modelling.feature_catalog,
     "tune_boosting": modelling.tune_boosting,
 }
