@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stowage.functions import group_position, group_text, part, row_total
-from stowage.sources.manifest import SPEND
+from stowage.operators.groups import gathered, with_group_stats
+from stowage.sources.manifest import SPEND, labelled_manifest
 
 GROUP = "group"
 
@@ -41,9 +44,13 @@ def total_spend() -> Column:
     return row_total(SPEND)
 
 
+def labelled_by_group(spark: SparkSession, data_dir: str, columns: Sequence[str]) -> DataFrame:
+    """Some columns of the labelled manifest, one row per passenger, gathered by travel group in the same shuffle."""
+    rows = labelled_manifest(spark, data_dir, columns, distinct=False).withColumn(GROUP, group())
+    return gathered(rows, GROUP, "PassengerId").distinct()
+
+
 def with_group_size_by_position(df: DataFrame, group_col: str = GROUP, out: str = "GroupSize") -> DataFrame:
     """Add the group's highest position as its size (the manifest's own size rule)."""
-    from stowage.operators.groups import with_group_stats
-
     base = df.withColumn("_pos", position())
     return with_group_stats(base, group_col, {out: F.max("_pos")}).drop("_pos")

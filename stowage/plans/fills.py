@@ -11,19 +11,19 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stowage.functions import round_even
-from stowage.operators.groups import fill_from_group_mode, group_stats, join_per_key, with_group_stats
+from stowage.operators.groups import SPREAD, fill_from_group_mode, with_gathered_facts, with_group_stats
 from stowage.operators.impute import (
     fill_constants,
     fill_from_expression,
     fill_from_key_stat,
     fill_from_table_stat,
     fill_where,
-    key_statistics,
 )
 from stowage.plans.cleaning import MODE_DEFAULTS
-from stowage.plans.derive import GROUP, cabin_number, deck, group, position, side, total_spend
+from stowage.plans.derive import GROUP, cabin_number, deck, group, labelled_by_group, position, side, total_spend
 from stowage.session import cut_lineage
 from stowage.sources.manifest import SPEND, labelled_manifest
+from stowage.sources.sinks import stored
 
 
 def _spends(df: DataFrame) -> DataFrame:
@@ -109,15 +109,15 @@ def fill_deck_mean_spend(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _group_then_deck(spark: SparkSession, data_dir: str, stat: str) -> DataFrame:
-    rows = labelled_manifest(spark, data_dir, ["Cabin", *SPEND]).select(
-        "PassengerId", group().alias(GROUP), position().alias("_pos"), deck().alias("_deck"), *SPEND
+    rows = labelled_by_group(spark, data_dir, ["Cabin", *SPEND]).select(
+        "PassengerId", GROUP, SPREAD, position().alias("_pos"), deck().alias("_deck"), *SPEND
     )
-    stats = group_stats(rows, GROUP, {"_size": F.max("_pos")}).join(key_statistics(rows, GROUP, SPEND, stat), GROUP, "left")
-    filled = join_per_key(rows, stats, GROUP)
+    of_group = F.avg if stat == "mean" else F.median
+    filled = with_gathered_facts(rows, GROUP, {"_size": F.max("_pos")} | {f"_stat_{c}": of_group(c) for c in SPEND})
     for c in SPEND:
         filled = fill_where(filled, [c], F.col("_size") > 1, F.col(f"_stat_{c}"))
     # The deck medians and the rows that take them both read this table.
-    filled = cut_lineage(filled.select("PassengerId", "_size", "_deck", *SPEND))
+    filled = stored(filled.select("PassengerId", "_size", "_deck", *SPEND))
     return _spends(fill_from_key_stat(filled, "_deck", SPEND, "median", rows=F.col("_size") == 1, few_keys=True))
 
 
