@@ -72,9 +72,10 @@ def fill_sleep_from_age(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fill_group_mode(spark: SparkSession, data_dir: str) -> DataFrame:
     """Missing destination, planet and cabin parts take the travel group's most common value."""
-    p = labelled_manifest(spark, data_dir, ["Destination", "HomePlanet", "Cabin"]).select(
+    p = labelled_by_group(spark, data_dir, ["Destination", "HomePlanet", "Cabin"]).select(
         "PassengerId",
-        group().alias(GROUP),
+        GROUP,
+        SPREAD,
         "Destination",
         "HomePlanet",
         deck().alias("Deck"),
