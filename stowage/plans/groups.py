@@ -11,10 +11,11 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from stowage.functions import family_name
-from stowage.operators.groups import fill_from_group_mode, group_stats, join_per_key, members_of_groups
+from stowage.operators.groups import SPREAD, fill_from_group_mode, group_stats, join_per_key, members_of_groups
+from stowage.operators.profile import long_cells
 from stowage.operators.quantiles import exact_quantiles
 from stowage.operators.scalars import attach_scalars
-from stowage.plans.derive import GROUP, deck, group, total_spend
+from stowage.plans.derive import GROUP, deck, group, labelled_by_group, total_spend
 from stowage.sources.manifest import SPEND, labelled_manifest
 
 
@@ -71,7 +72,7 @@ def group_outcome_unanimity(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def group_distinct_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distribution of the number of distinct values (NULL counting as one) per multi-member group."""
-    p = labelled_manifest(spark, data_dir, ["HomePlanet", "Destination", "Cabin", "Name"])
+    p = labelled_by_group(spark, data_dir, ["HomePlanet", "Destination", "Cabin", "Name"])
     attributes = {
         "HomePlanet": F.col("HomePlanet"),
         "Destination": F.col("Destination"),
@@ -79,20 +80,16 @@ def group_distinct_values(spark: SparkSession, data_dir: str) -> DataFrame:
         "deck": deck(),
         "family": family_name("Name"),
     }
-    long = p.select(
-        group().alias(GROUP),
-        F.explode(
-            F.array(*[F.struct(F.lit(a).alias("attribute"), v.alias("value")) for a, v in attributes.items()])
-        ).alias("_c"),
-    ).select(GROUP, "_c.attribute", "_c.value")
-    per_group = (
-        long.groupBy(GROUP, "attribute")
-        .agg(
-            F.count(F.lit(1)).alias("_n"),
-            (F.count_distinct("value") + F.max(F.col("value").isNull().cast("int"))).alias("distinct"),
-        )
-        .where(F.col("_n") >= 2)
-    )
+
+    def distinct_values(rows: DataFrame, keys: list[str]) -> DataFrame:
+        cells = long_cells(rows, attributes, keep=keys).withColumnRenamed("column", "attribute")
+        values = cells.groupBy(*keys, "attribute", "value").agg(F.count(F.lit(1)).alias("_n"))
+        per_group = values.groupBy(*keys, "attribute").agg(F.sum("_n").alias("_n"), F.count(F.lit(1)).alias("distinct"))
+        return per_group.where(F.col("_n") >= 2).select("attribute", "distinct")
+
+    # Small groups lie whole in one task; only values of the large ones meet in a shuffle.
+    small = F.col(SPREAD) == 0
+    per_group = distinct_values(p.where(small), [GROUP, SPREAD]).unionByName(distinct_values(p.where(~small), [GROUP]))
     dist = per_group.groupBy("attribute", "distinct").agg(F.count(F.lit(1)).alias("groups"))
     # The distribution table is tiny (attributes x distinct counts), so a window over it is cheap.
     all_groups = F.sum("groups").over(Window.partitionBy("attribute"))
