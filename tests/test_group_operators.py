@@ -21,8 +21,10 @@ ROWS = (
 def test_gathered_facts_and_modes_equal_keyed_ones(spark, monkeypatch, large):
     monkeypatch.setattr(groups, "LARGE_GROUP", large)
     df = spark.createDataFrame(ROWS, "g string, id string, v string, x double")
-    assert groups.large_groups(df, "g") == (["big"] if large == 10 else [])
+    assert groups.large_groups(df, "g") == (["big"] if large == 10 else [], len(ROWS))
+    monkeypatch.setattr(groups, "ROWS_PER_TASK", 20)
     placed = groups.gathered(df, "g", "id")
+    assert placed.rdd.getNumPartitions() == 1 + len(ROWS) // 20
     assert placed.where("g = 'big'").select(groups.SPREAD).distinct().count() > 1 or large == 1000
     aggs = {"mean": F.avg("x"), "middle": F.median("x")}
     found = groups.with_gathered_modes(groups.with_gathered_facts(placed, "g", aggs), "g", ["v"], "id")
