@@ -93,3 +93,11 @@ def test_folder_of_files_with_columns_in_any_order(spark, tmp_path):
                 want.add((*[row[c] if c in order else None for c in full], "Transported" in order))
     got = manifest_folder(spark, str(tmp_path)).collect()
     assert len(got) == len(want) == 40 and {tuple(r) for r in got} == want
+
+
+def test_column_places_are_looked_up_once_per_file(spark, tmp_path):
+    """The passenger is made up for this test."""
+    (tmp_path / "one.csv").write_text("Name,PassengerId,Age\nAnn,0001_01,7\n")
+    rows = manifest_folder(spark, str(tmp_path))
+    assert [(r.PassengerId, r.Name, r.Age, r.labelled) for r in rows.collect()] == [("0001_01", "Ann", 7.0, False)]
+    assert "array_position" not in rows._jdf.queryExecution().optimizedPlan().toString()
