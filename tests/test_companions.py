@@ -4,10 +4,14 @@ from __future__ import annotations
 
 import collections
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
+from conftest import compare_with_sql
 
+from stowage.operators import groups
 from stowage.operators.profile import pearson
-from stowage.plans import companions, features, ingest, modelling, profile
+from stowage.plans import companions, features, ingest, modelling, profile, sql_statement
 from stowage.plans.cleaning import MODE_DEFAULTS
 from stowage.sources.manifest import SPEND, labelled_manifest
 
@@ -65,6 +69,27 @@ def test_hidden_categories_are_filled_from_companions(spark, sf001, passengers):
     assert got == want
 
 
+@pytest.mark.parametrize("large_group", [20, 10_000])
+def test_only_large_keys_have_their_bills_counted(spark, tmp_path, monkeypatch, large_group):
+    # Passengers made up for the test: a party of 60, and 100 parties of one to four.
+    parties = [(0, 60), *[(g, 1 + g % 4) for g in range(1, 101)]]
+    rows = [{"PassengerId": f"{g:04d}_{i:02d}", "Cabin": None if (g + i) % 11 == 0 else f"{'ABC'[(g + i) % 3]}/{g}/S",
+             "CryoSleep": (g * i) % 7 == 0, "Transported": True, "Age": 30.0,
+             **{c: None if (g + i + k) % 9 == 0 else float((g * 31 + i * i * 17 + k) % 40) for k, c in enumerate(SPEND)}}
+            for g, n in parties for i in range(1, n + 1)]
+    pq.write_table(pa.Table.from_pylist(rows), tmp_path / "passengers_train.parquet")
+    counted, search = [], companions.order_statistics
+
+    def noted(cells, *args):
+        counted.append(cells.select("_key").distinct().count())
+        return search(cells, *args)
+
+    monkeypatch.setattr(companions, "order_statistics", noted)
+    monkeypatch.setattr(groups, "LARGE_GROUP", large_group)
+    compare_with_sql(companions.spend_fill_backtest(spark, str(tmp_path)), sql_statement("spend_fill_backtest"), str(tmp_path))
+    assert sorted(counted) == [len(SPEND) if large_group < 60 else 0, 3 * len(SPEND)]
+
+
 def test_reports(spark, sf001, passengers):
     first = profile.first_passengers(spark, sf001).collect()
     assert [r.PassengerId for r in first] == [r["PassengerId"] for r in passengers[:5]]
