@@ -102,6 +102,29 @@ def test_reports(spark, sf001, passengers):
     assert len(catalog) == 17 and catalog["Alone"].levels == 2 and catalog["Age"].levels is None
 
 
+def test_unseen_values_are_counted_before_they_are_looked_up(spark, tmp_path):
+    # Passengers made up for the test: two destinations are new, and one row comes twice.
+    def passenger(i, destination):
+        return {"PassengerId": f"{i:04d}_01", "HomePlanet": "Earth", "CryoSleep": False, "Cabin": f"F/{i}/S", "Destination": destination,
+                "Age": 30.0, "VIP": False, **{c: 1.0 for c in SPEND}, "Name": "Ada"}
+
+    known = [passenger(i, d) | {"Transported": True} for i, d in enumerate(["TRAPPIST-1e", "55 Cancri e", None])]
+    asked = [passenger(i, d) for i, d in enumerate(["Vega", "Vega", "vega", "55 Cancri e", None, "TRAPPIST-1e", ""])]
+    for name, rows in (("train", known), ("test", [*asked, asked[0]])):
+        pq.write_table(pa.Table.from_pylist(rows), tmp_path / f"passengers_{name}.parquet")
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        catalog = modelling.feature_catalog(spark, str(tmp_path))
+        plan = catalog._jdf.queryExecution().executedPlan().toString().split("\n")
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    got = {r.feature: (r.levels, r.unseen) for r in catalog.collect()}
+    assert got["Destination"] == (2, 4) and got["HomePlanet"] == (1, 0) and got["Age"] == (None, None)
+    moved = [below for line, below in zip(plan, plan[1:]) if "Exchange hashpartitioning(column" in line and "value" in line]
+    assert moved and all("HashAggregate" in below for below in moved)
+
+
 def test_predictions_from_exports(spark, sf001):
     rows = modelling.predict_from_exports(spark, sf001, max_iter=3).collect()
     asked = {r.PassengerId for r in ingest.ingest_passenger_files(spark, sf001).where("NOT labelled").collect()}
