@@ -69,6 +69,35 @@ def test_hidden_categories_are_filled_from_companions(spark, sf001, passengers):
     assert got == want
 
 
+@pytest.mark.parametrize("large_group", [20, 10_000])
+def test_only_members_of_large_groups_move_again(spark, tmp_path, monkeypatch, large_group):
+    # Passengers made up for the test: a party of 60, and parties of one to five with many ties; each third row comes twice.
+    parties = [(0, 60), *[(g, 1 + g % 5) for g in range(1, 121)]]
+    pick = lambda values, n: values[n % len(values)]
+    rows = [{"PassengerId": f"{g:04d}_{i:02d}", "HomePlanet": pick(["Earth", "Mars", None], g * i + i // 2), "Destination": pick(["TRAPPIST-1e", "", None, "x"], g + i * i),
+             "Cabin": pick([None, "F/1/S", "G/1", "", "F/2/P"], g * i), "Transported": True} for g, n in parties for i in range(1, n + 1)]
+    pq.write_table(pa.Table.from_pylist(rows + rows[::3]), tmp_path / "passengers_train.parquet")
+    want = {}
+    for column in ("HomePlanet", "Destination", "Deck", "Side"):
+        cut = lambda r, k: (r["Cabin"].split("/") + [None] * 3)[k] if r["Cabin"] is not None else None
+        value = {"Deck": lambda r: cut(r, 0), "Side": lambda r: cut(r, 2)}.get(column, lambda r: r[column])
+        known = [[value(r) for r in members if value(r) is not None] for members in _groups(rows)]
+        cases = [(v, group[:i] + group[i + 1:]) for group in known for i, v in enumerate(group) if len(group) > 1]
+        # most_common keeps the order of first appearance among ties, which is that of the keys.
+        right = sum(collections.Counter(rest).most_common(1)[0][0] == v for v, rest in cases)
+        want[column] = (sum(map(len, known)), len(cases), right, sum(v == MODE_DEFAULTS[column] for v, _ in cases))
+    moved, count = set(), companions._counts_of_large_groups
+
+    def noted(values):
+        moved.update(r.group for r in values.select("group").distinct().collect())
+        return count(values)
+
+    monkeypatch.setattr(companions, "_counts_of_large_groups", noted)
+    monkeypatch.setattr(groups, "LARGE_GROUP", large_group)
+    assert {r[0]: tuple(r)[1:] for r in companions.category_fill_backtest(spark, str(tmp_path)).collect()} == want
+    assert moved == ({"0000"} if large_group < 60 else set())
+
+
 @pytest.mark.parametrize("large_group", [20, 10_000])
 def test_only_large_keys_have_their_bills_counted(spark, tmp_path, monkeypatch, large_group):
     # Passengers made up for the test: a party of 60, and 100 parties of one to four.
