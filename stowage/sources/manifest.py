Split only lines that may be headers when a folder of manifests is read (load_manifest_folder)

Symptom: Finding the headers of a folder of CSV manifests cost as much CPU time as reading its rows.
Evidence: A filter was meant to keep other lines from being split. But Spark computes what the conditions of a filter share before it checks any of them, so each line was split and trimmed.
Fix: The split itself now depends on the line holding the key's name.
Effect: at 1 GB of input CPU 1276 -> 1046 s, shuffle 5.29 -> 5.29 GB, spill 0.00 -> 0.00 GB, read 10.24 -> 10.24 GB, longest task 12 -> 11 s, peak JVM execution memory of a task 470 -> 470 MB; at 6 GB of input CPU 7031 -> 4975 s, shuffle 31.89 -> 31.89 GB, spill 0.00 -> 0.00 GB, read 61.62 -> 61.62 GB, longest task 23 -> 19 s, peak JVM execution memory of a task 872 -> 872 MB; with hot keys, at 1 GB of input CPU 1411 -> 1152 s, shuffle 5.29 -> 5.29 GB, spill 0.00 -> 0.00 GB, read 10.24 -> 10.24 GB, longest task 12 -> 12 s, peak JVM execution memory of a task 470 -> 470 MB.

@@ -164,9 +164,10 @@ def manifest_folder(spark: SparkSession, path: str) -> DataFrame:
     """
     names = [f.name for f in LABELLED_SCHEMA.fields]
     reader = spark.read.option("recursiveFileLookup", True)
-    header = F.transform(F.split(F.translate("value", '\ufeff"\r', ""), ","), F.trim)
     # Only lines that hold the key's name are split, and a column's place is looked up once per file, not per row.
-    lines = reader.text(path).where(F.col("value").contains(KEY)).select(F.col("_metadata.file_path").alias("_file"), header.alias("_names"))
+    # A filter on the line wouldn't do: Spark computes what the conditions below share before it checks any of them.
+    header = F.when(F.col("value").contains(KEY), F.transform(F.split(F.translate("value", '\ufeff"\r', ""), ","), F.trim))
+    lines = reader.text(path).select(F.col("_metadata.file_path").alias("_file"), header.alias("_names"))
     is_header = F.array_contains("_names", KEY) & (F.size(F.array_except("_names", F.array(*map(F.lit, names)))) == 0)
     headers = lines.where(is_header).groupBy("_file").agg(F.min("_names").alias("_names")).select(
         "_file", F.array(*[F.array_position("_names", F.lit(n)).cast("int") - 1 for n in names]).alias("_places"))

@@ -8,6 +8,7 @@ import tempfile
 
 import pytest
 
+from stowage.sources import manifest
 from stowage.sources.manifest import (
     LABELLED_SCHEMA,
     labelled_manifest,
@@ -101,3 +102,13 @@ def test_column_places_are_looked_up_once_per_file(spark, tmp_path):
     rows = manifest_folder(spark, str(tmp_path))
     assert [(r.PassengerId, r.Name, r.Age, r.labelled) for r in rows.collect()] == [("0001_01", "Ann", 7.0, False)]
     assert "array_position" not in rows._jdf.queryExecution().optimizedPlan().toString()
+
+
+def test_only_lines_with_the_key_name_are_split(spark, tmp_path, monkeypatch):
+    """The passenger is made up for this test."""
+    (tmp_path / "one.csv").write_text("\nPassengerId,Name\n0001_01,PassengerId\n,\n")
+    found, join = [], manifest.join_few_keys
+    monkeypatch.setattr(manifest, "join_few_keys", lambda rows, headers, *args: found.append(headers) or join(rows, headers, *args))
+    assert [(r.PassengerId, r.Name) for r in manifest_folder(spark, str(tmp_path)).collect()] == [("0001_01", "PassengerId")]
+    plan = found[0]._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("split(") == plan.count("THEN transform(split(") > 0
